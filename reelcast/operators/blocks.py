@@ -179,18 +179,21 @@ def pair_blocks(left: DataFrame, right: DataFrame, keys: list[str], spec: PairSp
         return F.pmod(F.xxhash64(F.col(col)), F.col(n)).cast("int")
 
     group_cols = keys + ["_lb", "_rb"]
+    # Fresh key attributes on each side: both sides often derive from one
+    # DataFrame, and the co-group must not see one attribute on both sides.
+    fresh_keys = [F.col(k).alias(k) for k in keys]
     lhs = (_attach_counts(left, counts, keys, n_keys)
            .withColumn("_lb", hash_block("left_id", "_left_blocks"))
            .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.col("_right_blocks") - 1)))
-           .select(*keys, "_lb", "_rb", "left_id", "left_vec"))
+           .select(*fresh_keys, "_lb", "_rb", "left_id", "left_vec"))
     rhs = (_attach_counts(right, counts, keys, n_keys)
            .withColumn("_rb", hash_block("right_id", "_right_blocks"))
            .withColumn("_lb", F.explode(F.sequence(F.lit(0), F.col("_left_blocks") - 1)))
-           .select(*keys, "_lb", "_rb", "right_id", "right_vec",
+           .select(*fresh_keys, "_lb", "_rb", "right_id", "right_vec",
                    F.lit(None).cast("bigint").alias("excluded_left_id")))
     if exclude is not None:
         marks = (_attach_counts(exclude, counts, keys, n_keys)
-                 .select(*keys,
+                 .select(*fresh_keys,
                          hash_block("left_id", "_left_blocks").alias("_lb"),
                          hash_block("right_id", "_right_blocks").alias("_rb"),
                          "right_id",
