@@ -14,7 +14,7 @@ from reelcast.sources.tables import DEFAULT_TAG
 _NEAREST_SQL = """
 {side}_dist AS (
   SELECT f.id, c.cluster,
-         list_sum(list_transform(list_zip(f.features, c.centroid), x -> (x[1] - x[2]) * (x[1] - x[2])))
+         list_sum(list_transform(list_zip(f.features, c.centroid), lambda x: (x[1] - x[2]) * (x[1] - x[2])))
            AS sq_dist
   FROM {side}_factors f JOIN centroids c
     ON c.model_tag = '20261201' AND c.side = '{side}'
