@@ -208,13 +208,23 @@ def pair_blocks(left: DataFrame, right: DataFrame, keys: list[str], spec: PairSp
                            + ["left_id bigint", "right_id bigint", "score double"])
     columns = [*keys, "left_id", "right_id", "score"]
 
+    def frame(key_values, left_ids, right_ids, scores) -> pd.DataFrame:
+        n = len(left_ids)
+        out = {k: pd.Series([v] * n, dtype=object) for k, v in zip(keys, key_values)}
+        out["left_id"] = pd.Series(left_ids, dtype="int64")
+        out["right_id"] = pd.Series(right_ids, dtype="int64")
+        out["score"] = pd.Series(scores, dtype="float64")
+        return pd.DataFrame(out, columns=columns)
+
     def score_block(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
+        empty = frame([None] * len(keys), [], [], [])
         if lpdf.empty or rpdf.empty:
-            return pd.DataFrame({c: [] for c in columns})
+            return empty
+        key_values = [lpdf[k].iloc[0] for k in keys]
         marks_mask = rpdf["excluded_left_id"].notna().to_numpy()
         items = rpdf[~marks_mask]
         if items.empty:
-            return pd.DataFrame({c: [] for c in columns})
+            return empty
         left_ids = lpdf["left_id"].to_numpy(dtype=np.int64)
         right_ids = items["right_id"].to_numpy(dtype=np.int64)
         left_codes = right_codes = None
@@ -240,10 +250,7 @@ def pair_blocks(left: DataFrame, right: DataFrame, keys: list[str], spec: PairSp
             first_band = np.argmax(left_codes[rows] == right_codes[cols], axis=1)
             keep = first_band == int(lpdf["band"].iloc[0])
             rows, cols, vals = rows[keep], cols[keep], vals[keep]
-        out = {k: np.repeat(lpdf[k].iloc[0], len(rows)) for k in keys}
-        out.update({"left_id": left_ids[rows], "right_id": right_ids[cols],
-                    "score": vals.astype(np.float64)})
-        return pd.DataFrame(out, columns=columns)
+        return frame(key_values, left_ids[rows], right_ids[cols], vals.astype(np.float64))
 
     scored = (lhs.groupBy(*group_cols)
               .cogroup(rhs.groupBy(*group_cols))
