@@ -70,9 +70,17 @@ def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
     return latest_ratings(current.select(*RATING_COLUMNS).unionByName(updates.select(*RATING_COLUMNS)))
 
 
-def train_test_split(ratings: DataFrame, seed: int = SPLIT_SEED,
-                     fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """All rows with an ``is_train`` flag from the seeded pair hash."""
+def train_test_split(ratings: DataFrame, seed: int = SPLIT_SEED, fraction: float = TRAIN_FRACTION,
+                     method: str = "hash") -> DataFrame:
+    """All rows with an ``is_train`` flag.
+
+    ``method='hash'`` (the default) flags by the seeded md5 of the pair, so
+    every row of a pair lands on one side whatever the partitioning.
+    ``method='random'`` draws each row with a seeded uniform number, as
+    ``randomSplit`` does; its membership depends on the input partitioning.
+    """
+    if method == "random":
+        return ratings.withColumn("is_train", F.rand(seed) < F.lit(fraction))
     return ratings.withColumn("is_train", is_train("user_id", "item_id", seed, fraction))
 
 

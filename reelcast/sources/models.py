@@ -78,13 +78,26 @@ def save_model(spark: SparkSession, model: FactorModel, folder: str, overwrite:
 
 
 def load_model(spark: SparkSession, folder: str) -> FactorModel:
-    """Read a model folder written by :func:`save_model` (or Spark MLlib's layout)."""
+    """Read a model folder.
+
+    Two layouts are recognised: ``data/user`` + ``data/product`` (written by
+    :func:`save_model` and by MLlib's matrix factorisation model) and
+    ``userFactors`` + ``itemFactors`` (Spark ML's ``ALSModel.save``, float
+    vectors).  The rank in the JSON metadata must equal the vector length.
+    """
     meta = json.loads(spark.read.text(f"{folder}/metadata").first()["value"])
-    users = spark.read.parquet(f"{folder}/data/user").select(
-        F.col("id").cast("bigint").alias("id"), F.col("features").cast("array<double>"))
-    items = spark.read.parquet(f"{folder}/data/product").select(
-        F.col("id").cast("bigint").alias("id"), F.col("features").cast("array<double>"))
+    if path_exists(spark, f"{folder}/userFactors"):
+        user_path, item_path = f"{folder}/userFactors", f"{folder}/itemFactors"
+        meta.setdefault("rank", (meta.get("paramMap") or {}).get("rank"))
+    else:
+        user_path, item_path = f"{folder}/data/user", f"{folder}/data/product"
+    as_table = lambda df: df.select(F.col("id").cast("bigint").alias("id"),
+                                    F.col("features").cast("array<double>").alias("features"))
+    users = as_table(spark.read.parquet(user_path))
+    items = as_table(spark.read.parquet(item_path))
     model = check_factors(users, items, meta.get("tag"))
+    if meta.get("rank") is None:
+        return model
     if int(meta["rank"]) != model.rank:
         raise ValueError(f"metadata rank {meta['rank']} differs from vector length {model.rank}")
     return model

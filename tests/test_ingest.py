@@ -127,3 +127,16 @@ def test_read_lines_numbers_lines_exactly(spark):
     got = sorted((os.path.basename(r.source), r.line_no, r.line) for r in raw_text.read_lines(spark, tmp).collect())
     assert got == sorted([("a.txt", i, f"a.txt-{i}") for i in range(1, 6)]
                          + [("b.txt", i, f"b.txt-{i}") for i in range(1, 4)])
+
+
+def test_file_readers_quarantine_bad_lines(spark):
+    from reelcast.sources import files
+    tmp = tempfile.mkdtemp(prefix="reelcast-test-")
+    # Made-up rating files: a header in each file and one short row.
+    for n, body in enumerate(["userId,movieId,rating,timestamp\n1,2,3.5,1100000000\n1,2\n",
+                              "userId,movieId,rating,timestamp\n4,5,2,1100000001\n"]):
+        with open(os.path.join(tmp, f"ratings-{n}.csv"), "w") as fh:
+            fh.write(body)
+    good, bad = files.read_ratings_csv(spark, tmp)
+    assert sorted((r.user_id, r.item_id, r.rating) for r in good.collect()) == [(1, 2, 3.5), (4, 5, 2.0)]
+    assert [(r.line_no, r.line) for r in bad.collect()] == [(3, "1,2")]

@@ -44,3 +44,14 @@ def test_unknown_tag_and_unequal_lengths_fail(spark):
     items = tables.item_factors(spark, folder, "20261201")
     with pytest.raises(ValueError):
         models.check_factors(users, items)
+
+
+def test_spark_ml_model_folder_is_readable(spark):
+    from pyspark.ml.recommendation import ALS
+    rows = [(u, i, float((u * i) % 5 + 1)) for u in range(12) for i in range(9)]
+    df = spark.createDataFrame(rows, "user int, item int, rating double")
+    fitted = ALS(rank=3, maxIter=2, seed=1, userCol="user", itemCol="item").fit(df)
+    target = tempfile.mkdtemp(prefix="reelcast-test-") + "/als"
+    fitted.save(target)
+    back = models.load_model(spark, target)
+    assert back.rank == 3 and back.users.count() == 12 and back.items.count() == 9
