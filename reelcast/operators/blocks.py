@@ -2,8 +2,8 @@
 
 Top-n recommendation, nearest neighbours and similarity search must look at
 every (left, right) pair that shares a key.  Emitting those pairs as rows
-would be quadratic in shuffle volume, so both sides are cut into blocks of at
-most ``block_size`` vectors per key.  Each left block is sent to every right
+would be quadratic in shuffle volume, so both sides are cut into blocks of a
+bounded number of vectors per key.  Each left block is sent to every right
 block of the same key (and the other way round), the two blocks meet in one
 ``cogroup`` task, and NumPy scores the block pair as a dense matrix.  Only the
 selected pairs leave the task: each left row's best ``k`` or the pairs that
@@ -14,14 +14,15 @@ row once per left block, so the shuffle grows as n * sqrt(pairs) rather than
 with the number of pairs; no task holds more than two blocks.  A key that
 holds a third of all rows simply yields more blocks and more tasks.
 
-Scores are added up term by term in index order, the same order as
-:mod:`reelcast.functions.vectors`, so identical vectors give identical scores
-and ties fall to the lower id exactly as the column expressions would.
+Inside a task one BLAS product scores the whole block pair; every pair whose
+score could reach the cut (within a proven rounding bound) is then rescored
+term by term in index order -- the order of :mod:`reelcast.functions.vectors`
+-- so identical vectors give identical scores and ties fall to the lower id
+exactly as the column expressions would.
 """
 
 from __future__ import annotations
 
-import math
 import sys
 from dataclasses import dataclass
 
@@ -35,7 +36,11 @@ from pyspark.sql import functions as F
 # by value means workers need numpy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DEFAULT_BLOCK_SIZE = 2048
+# Left blocks hold up to DEFAULT_BLOCK_SIZE vectors, right blocks RIGHT_BLOCK_FACTOR
+# times as many: a block pair is at most 8M scores (64 MB), and wide right blocks
+# keep the number of per-block top-k rows, which the final window sorts, small.
+DEFAULT_BLOCK_SIZE = 1024
+RIGHT_BLOCK_FACTOR = 8
 MAX_BROADCAST_KEYS = 200_000
 
 
@@ -73,68 +78,100 @@ def _matrix(series: pd.Series, width: int | None = None) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in series.to_numpy()])
 
 
-def score_matrix(left: np.ndarray, right: np.ndarray, measure: str) -> np.ndarray:
-    """Pairwise scores, summed term by term in index order."""
-    n_left, n_right = left.shape[0], right.shape[0]
-    if left.shape[1] != right.shape[1]:
-        raise ValueError("vectors of different lengths cannot be paired")
-    out = np.zeros((n_left, n_right))
+def _sequential_norms(mat: np.ndarray) -> np.ndarray:
+    out = np.zeros(mat.shape[0])
+    for j in range(mat.shape[1]):
+        out += mat[:, j] * mat[:, j]
+    return np.sqrt(out)
+
+
+def exact_scores(left: np.ndarray, right: np.ndarray, rows: np.ndarray, cols: np.ndarray,
+                 measure: str, lnorm=None, rnorm=None) -> np.ndarray:
+    """Scores of chosen pairs, summed term by term in index order."""
+    a, b = left[rows], right[cols]
+    out = np.zeros(len(rows))
     if measure == "sq_dist":
-        for j in range(left.shape[1]):
-            diff = left[:, j, None] - right[None, :, j]
+        for j in range(a.shape[1]):
+            diff = a[:, j] - b[:, j]
             out += diff * diff
         return out
-    for j in range(left.shape[1]):
-        out += left[:, j, None] * right[None, :, j]
+    for j in range(a.shape[1]):
+        out += a[:, j] * b[:, j]
     if measure == "cosine":
-        lnorm = np.sqrt(sum(left[:, j] * left[:, j] for j in range(left.shape[1])))
-        rnorm = np.sqrt(sum(right[:, j] * right[:, j] for j in range(right.shape[1])))
-        out = out / (lnorm[:, None] * rnorm[None, :])
+        out = out / (lnorm[rows] * rnorm[cols])
     return out
 
 
-def select_pairs(scores: np.ndarray, left_ids: np.ndarray, right_ids: np.ndarray,
+def fast_scores(left: np.ndarray, right: np.ndarray, measure: str, lnorm, rnorm
+                ) -> tuple[np.ndarray, np.ndarray]:
+    """All pairwise scores by one BLAS product, and a per-row bound on their error.
+
+    The bound covers the reordering of the sums, so every pair whose exact
+    score could reach a cut lies within it; those candidates are then scored
+    exactly by :func:`exact_scores`.
+    """
+    if left.shape[1] != right.shape[1]:
+        raise ValueError("vectors of different lengths cannot be paired")
+    prod = left @ right.T
+    scale = 1e-9 * max(1, left.shape[1])
+    rmax = float(rnorm.max()) if len(rnorm) else 0.0
+    if measure == "dot":
+        return prod, scale * (1.0 + lnorm * rmax)
+    if measure == "cosine":
+        return prod / (lnorm[:, None] * rnorm[None, :]), np.full(len(lnorm), scale)
+    lsq, rsq = lnorm * lnorm, rnorm * rnorm
+    return lsq[:, None] + rsq[None, :] - 2.0 * prod, scale * (1.0 + lsq + rmax * rmax)
+
+
+def select_pairs(left: np.ndarray, right: np.ndarray, left_ids: np.ndarray, right_ids: np.ndarray,
                  spec: PairSpec, excluded: np.ndarray | None = None
                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row positions, column positions and scores of the pairs to keep."""
-    valid = np.ones(scores.shape, dtype=bool)
+    """Row positions, column positions and exact scores of the pairs to keep."""
+    valid = np.ones((len(left_ids), len(right_ids)), dtype=bool)
     if spec.exclude_self:
         valid &= left_ids[:, None] != right_ids[None, :]
     if excluded is not None:
         valid &= ~excluded
     if spec.select == "all":
         rows, cols = np.nonzero(valid)
-        return rows, cols, scores[rows, cols]
+        return rows, cols, np.zeros(len(rows))
+    lnorm, rnorm = _sequential_norms(left), _sequential_norms(right)
+    approx, margin = fast_scores(left, right, spec.measure, lnorm, rnorm)
     if spec.select == "threshold":
-        rows, cols = np.nonzero(valid & (scores >= spec.threshold))
-        return rows, cols, scores[rows, cols]
-    # top_k: a per-row cut at the k-th best score, then an exact ordering of the
-    # survivors (ties included) by score and right id.
-    key = scores if spec.descending else -scores
+        rows, cols = np.nonzero(valid & (approx >= spec.threshold - margin[:, None]))
+        exact = exact_scores(left, right, rows, cols, spec.measure, lnorm, rnorm)
+        keep = exact >= spec.threshold
+        return rows[keep], cols[keep], exact[keep]
+    # top_k: cut each row at its k-th best approximate score less twice the
+    # error bound, score the survivors exactly, order them by score and id.
+    key = approx if spec.descending else -approx
     key = np.where(valid, key, -np.inf)
     n_right = key.shape[1]
     if n_right > spec.k:
         kth = np.partition(key, n_right - spec.k, axis=1)[:, n_right - spec.k]
-        keep = (key >= kth[:, None]) & valid
+        keep = valid & (key >= (kth - 2.0 * margin)[:, None])
     else:
         keep = valid
     rows, cols = np.nonzero(keep)
-    order = np.lexsort((right_ids[cols], -key[rows, cols], rows))
-    rows, cols = rows[order], cols[order]
+    exact = exact_scores(left, right, rows, cols, spec.measure, lnorm, rnorm)
+    exact_key = exact if spec.descending else -exact
+    order = np.lexsort((right_ids[cols], -exact_key, rows))
+    rows, cols, exact = rows[order], cols[order], exact[order]
+    if len(rows) == 0:
+        return rows, cols, exact
     starts = np.r_[0, np.flatnonzero(np.diff(rows)) + 1]
     run_id = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(rows)]))
-    position = np.arange(len(rows)) - starts[run_id] if len(rows) else np.zeros(0, dtype=int)
-    take = position < spec.k
-    rows, cols = rows[take], cols[take]
-    return rows, cols, scores[rows, cols]
+    take = (np.arange(len(rows)) - starts[run_id]) < spec.k
+    return rows[take], cols[take], exact[take]
 
 
-def _block_counts(left: DataFrame, right: DataFrame, keys: list[str], block_size: int) -> DataFrame:
+def _block_counts(left: DataFrame, right: DataFrame, keys: list[str], block_size: int,
+                  right_block_size: int) -> DataFrame:
     lc = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_left"))
     rc = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_right"))
     return (lc.join(rc, keys)
             .withColumn("_left_blocks", F.ceil(F.col("_n_left") / block_size).cast("int"))
-            .withColumn("_right_blocks", F.ceil(F.col("_n_right") / block_size).cast("int"))
+            .withColumn("_right_blocks", F.ceil(F.col("_n_right") / right_block_size).cast("int"))
             .select(*keys, "_left_blocks", "_right_blocks"))
 
 
@@ -163,7 +200,7 @@ def pair_blocks(left: DataFrame, right: DataFrame, keys: list[str], spec: PairSp
         return out.drop("_pair_key")
 
     spark = left.sparkSession
-    counts = _block_counts(left, right, keys, block_size).cache()
+    counts = _block_counts(left, right, keys, block_size, block_size * RIGHT_BLOCK_FACTOR).cache()
     summary = counts.agg(F.count(F.lit(1)).alias("n_keys"),
                          F.sum(F.col("_left_blocks") * F.col("_right_blocks")).alias("n_pairs")
                          ).first()
@@ -229,23 +266,23 @@ def pair_blocks(left: DataFrame, right: DataFrame, keys: list[str], spec: PairSp
         right_ids = items["right_id"].to_numpy(dtype=np.int64)
         left_codes = right_codes = None
         if spec.select == "all":
-            scores = np.zeros((len(left_ids), len(right_ids)))
+            lmat = np.zeros((len(left_ids), 0))
+            rmat = np.zeros((len(right_ids), 0))
         else:
             lmat, rmat = _matrix(lpdf["left_vec"]), _matrix(items["right_vec"])
             if spec.band_codes:
                 w = spec.band_codes
                 lmat, left_codes = lmat[:, :-w], lmat[:, -w:]
                 rmat, right_codes = rmat[:, :-w], rmat[:, -w:]
-            scores = score_matrix(lmat, rmat, spec.measure)
         excluded = None
         if marks_mask.any():
             marked = rpdf[marks_mask]
             lpos = pd.Index(left_ids).get_indexer(marked["excluded_left_id"].to_numpy(dtype=np.int64))
             rpos = pd.Index(right_ids).get_indexer(marked["right_id"].to_numpy(dtype=np.int64))
             ok = (lpos >= 0) & (rpos >= 0)
-            excluded = np.zeros(scores.shape, dtype=bool)
+            excluded = np.zeros((len(left_ids), len(right_ids)), dtype=bool)
             excluded[lpos[ok], rpos[ok]] = True
-        rows, cols, vals = select_pairs(scores, left_ids, right_ids, spec, excluded)
+        rows, cols, vals = select_pairs(lmat, rmat, left_ids, right_ids, spec, excluded)
         if left_codes is not None and len(rows):
             first_band = np.argmax(left_codes[rows] == right_codes[cols], axis=1)
             keep = first_band == int(lpdf["band"].iloc[0])
@@ -261,7 +298,3 @@ def pair_blocks(left: DataFrame, right: DataFrame, keys: list[str], spec: PairSp
     window = Window.partitionBy(*keys, "left_id").orderBy(order, F.col("right_id").asc())
     ranked = scored.withColumn("rank", F.row_number().over(window))
     return ranked if keep_all_ranks else ranked.where(F.col("rank") <= spec.k)
-
-
-def blocks_for(n_rows: int, block_size: int = DEFAULT_BLOCK_SIZE) -> int:
-    return max(1, math.ceil(n_rows / block_size))
