@@ -41,7 +41,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # keep the number of per-block top-k rows, which the final window sorts, small.
 DEFAULT_BLOCK_SIZE = 1024
 RIGHT_BLOCK_FACTOR = 8
-MAX_BROADCAST_KEYS = 200_000
 
 
 @dataclass(frozen=True)
@@ -58,6 +57,9 @@ class PairSpec:
                locality-sensitive band codes rather than coordinates, the key
                column ``band`` names the band of the block, and a pair is kept
                only in the first band where the two vectors' codes agree.
+    max_gap:   when set, the last entry of every vector is an attribute (such
+               as an age) rather than a coordinate, and a pair is kept only
+               when the two attributes differ by at most ``max_gap``.
     """
 
     measure: str = "dot"
@@ -66,6 +68,7 @@ class PairSpec:
     threshold: float = 0.0
     exclude_self: bool = False
     band_codes: int = 0
+    max_gap: float | None = None
 
     @property
     def descending(self) -> bool:
@@ -175,11 +178,8 @@ def _block_counts(left: DataFrame, right: DataFrame, keys: list[str], block_size
             .select(*keys, "_left_blocks", "_right_blocks"))
 
 
-def _attach_counts(df: DataFrame, counts: DataFrame, keys: list[str], n_keys: int) -> DataFrame:
-    # The block-count table has one row per key.  It is broadcast when the
-    # number of keys is known to be small; otherwise it is an ordinary join.
-    side = F.broadcast(counts) if n_keys <= MAX_BROADCAST_KEYS else counts
-    return df.join(side, keys)
+def _attach_counts(df: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
+    return df.join(counts, keys)
 
 
 def pair_blocks(left: DataFrame, right: DataFrame, keys: list[str], spec: PairSpec,
@@ -200,17 +200,14 @@ def pair_blocks(left: DataFrame, right: DataFrame, keys: list[str], spec: PairSp
         return out.drop("_pair_key")
 
     spark = left.sparkSession
-    counts = _block_counts(left, right, keys, block_size, block_size * RIGHT_BLOCK_FACTOR).cache()
-    summary = counts.agg(F.count(F.lit(1)).alias("n_keys"),
-                         F.sum(F.col("_left_blocks") * F.col("_right_blocks")).alias("n_pairs")
-                         ).first()
-    n_keys, n_block_pairs = int(summary["n_keys"]), int(summary["n_pairs"] or 0)
-    # One task per block pair up to a few waves of the cluster's cores; the
-    # explicit partition count also stops AQE from folding all blocks into one
-    # task when the inputs are small but the pair work is not.
-    parallelism = max(spark.sparkContext.defaultParallelism,
-                      int(spark.conf.get("spark.sql.shuffle.partitions")))
-    n_parts = max(1, min(n_block_pairs, 4 * parallelism))
+    # The per-key block counts stay a lazy part of the plan: AQE broadcasts
+    # them once their measured size is known (one row per key), and the
+    # inputs are read once for the whole job rather than once more for a count.
+    counts = _block_counts(left, right, keys, block_size, block_size * RIGHT_BLOCK_FACTOR)
+    # A fixed partition count for the block pairs: AQE may not fold them into a
+    # few tasks when the inputs are small but the pair work is not.
+    n_parts = max(spark.sparkContext.defaultParallelism,
+                  int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def hash_block(col: str, n: str):
         return F.pmod(F.xxhash64(F.col(col)), F.col(n)).cast("int")
@@ -219,17 +216,17 @@ def pair_blocks(left: DataFrame, right: DataFrame, keys: list[str], spec: PairSp
     # Fresh key attributes on each side: both sides often derive from one
     # DataFrame, and the co-group must not see one attribute on both sides.
     fresh_keys = [F.col(k).alias(k) for k in keys]
-    lhs = (_attach_counts(left, counts, keys, n_keys)
+    lhs = (_attach_counts(left, counts, keys)
            .withColumn("_lb", hash_block("left_id", "_left_blocks"))
            .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.col("_right_blocks") - 1)))
            .select(*fresh_keys, "_lb", "_rb", "left_id", "left_vec"))
-    rhs = (_attach_counts(right, counts, keys, n_keys)
+    rhs = (_attach_counts(right, counts, keys)
            .withColumn("_rb", hash_block("right_id", "_right_blocks"))
            .withColumn("_lb", F.explode(F.sequence(F.lit(0), F.col("_left_blocks") - 1)))
            .select(*fresh_keys, "_lb", "_rb", "right_id", "right_vec",
                    F.lit(None).cast("bigint").alias("excluded_left_id")))
     if exclude is not None:
-        marks = (_attach_counts(exclude, counts, keys, n_keys)
+        marks = (_attach_counts(exclude, counts, keys)
                  .select(*fresh_keys,
                          hash_block("left_id", "_left_blocks").alias("_lb"),
                          hash_block("right_id", "_right_blocks").alias("_rb"),
@@ -275,12 +272,17 @@ def pair_blocks(left: DataFrame, right: DataFrame, keys: list[str], spec: PairSp
                 lmat, left_codes = lmat[:, :-w], lmat[:, -w:]
                 rmat, right_codes = rmat[:, :-w], rmat[:, -w:]
         excluded = None
+        if spec.max_gap is not None:
+            lattr, rattr = lmat[:, -1], rmat[:, -1]
+            lmat, rmat = lmat[:, :-1], rmat[:, :-1]
+            excluded = np.abs(lattr[:, None] - rattr[None, :]) > spec.max_gap
         if marks_mask.any():
             marked = rpdf[marks_mask]
             lpos = pd.Index(left_ids).get_indexer(marked["excluded_left_id"].to_numpy(dtype=np.int64))
             rpos = pd.Index(right_ids).get_indexer(marked["right_id"].to_numpy(dtype=np.int64))
             ok = (lpos >= 0) & (rpos >= 0)
-            excluded = np.zeros((len(left_ids), len(right_ids)), dtype=bool)
+            if excluded is None:
+                excluded = np.zeros((len(left_ids), len(right_ids)), dtype=bool)
             excluded[lpos[ok], rpos[ok]] = True
         rows, cols, vals = select_pairs(lmat, rmat, left_ids, right_ids, spec, excluded)
         if left_codes is not None and len(rows):

@@ -8,6 +8,7 @@ Fitting uses Spark ML's k-means|| on the vector column.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -116,8 +117,12 @@ def user_cluster_profile(user_assignments: DataFrame) -> DataFrame:
 
 def fit_kmeans(vectors: DataFrame, k: int = 5, max_iter: int = 10, seed: int = 3) -> Centres:
     """Fit k-means|| on the ``features`` column and return the centres."""
-    data = vectors.select(array_to_vector("features").alias("vec"))
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="vec").fit(data)
+    # k-means|| passes over the data once per step and iteration: keep it cached.
+    data = vectors.select(array_to_vector("features").alias("vec")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="vec").fit(data)
+    finally:
+        data.unpersist()
     return [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
 
 
