@@ -37,11 +37,12 @@ def item_rating_totals(ratings: DataFrame) -> DataFrame:
 
 def rating_histogram(ratings: DataFrame) -> DataFrame:
     """Rows per distinct rating value and their share of non-null ratings."""
-    counts = ratings.where(F.col("rating").isNotNull()).groupBy("rating").agg(
-        F.count(F.lit(1)).alias("n_rows"))
-    # One row per distinct star value: the window runs over a handful of rows.
-    total = F.sum("n_rows").over(Window.partitionBy())
-    return counts.withColumn("share", F.col("n_rows") / total)
+    rated = ratings.where(F.col("rating").isNotNull())
+    counts = rated.groupBy("rating").agg(F.count(F.lit(1)).alias("n_rows"), F.lit(1).alias("_one"))
+    # The total is one aggregated row, attached to every value by a constant key.
+    total = rated.agg(F.count(F.lit(1)).alias("_total"), F.lit(1).alias("_one"))
+    return (counts.join(F.broadcast(total), "_one")
+            .select("rating", "n_rows", (F.col("n_rows") / F.col("_total")).alias("share")))
 
 
 def ratings_per_year(ratings: DataFrame) -> DataFrame:

@@ -105,15 +105,17 @@ def cold_start_report(ratings: DataFrame, user_factors: DataFrame, item_factors:
     """Per saved model: rated users and movies it cannot score, and unscorable rows."""
     totals = ratings.agg(F.count(F.lit(1)).alias("_rows"),
                          F.count_distinct("user_id").alias("users_rated"),
-                         F.count_distinct("item_id").alias("items_rated"))
+                         F.count_distinct("item_id").alias("items_rated"),
+                         F.lit(1).alias("_one"))
     uf = user_factors.select(F.col("id").alias("user_id"), "model_tag")
     itf = item_factors.select(F.col("id").alias("item_id"), "model_tag")
     warm_rows = (ratings.select("user_id", "item_id").join(uf, "user_id")
                  .join(itf, ["item_id", "model_tag"])
                  .groupBy("model_tag").agg(F.count(F.lit(1)).alias("_warm_rows")))
-    cov = _coverage(ratings, user_factors, item_factors).join(warm_rows, "model_tag", "left")
-    # totals is a single row; attaching it with a one-row broadcast keeps it a join on nothing.
-    report = cov.join(F.broadcast(totals), how="inner")
+    cov = (_coverage(ratings, user_factors, item_factors).join(warm_rows, "model_tag", "left")
+           .withColumn("_one", F.lit(1)))
+    # totals is one aggregated row, attached to every model's row by a constant key.
+    report = cov.join(F.broadcast(totals), "_one")
     return report.select(
         "model_tag", "users_rated",
         (F.col("users_rated") - F.col("users_covered")).alias("users_cold"),

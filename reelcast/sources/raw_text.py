@@ -11,6 +11,8 @@ fail on the first bad line.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,23 +65,36 @@ def is_ratings_csv() -> Column:
     return F.col("source").contains("/ratings/") & F.col("source").endswith(".csv")
 
 
-def _status(good: Column, skip: Column, reason: Column) -> list[Column]:
-    return [F.when(skip, F.lit("skip")).when(good, F.lit("good")).otherwise(F.lit("bad")).alias("status"),
-            F.when(~skip & ~good, reason).alias("reason")]
+@dataclass
+class LineCheck:
+    """Column expressions that classify one line and extract its values."""
 
+    good: Column
+    skip: Column
+    reason: Column
+    values: list[Column]
 
-def parse_ratings(lines: DataFrame, sep: str, header: str | None = None) -> DataFrame:
-    """source, line_no, line, status, reason, user_id, item_id, rating, ts."""
+    @property
+    def status(self) -> Column:
+        return (F.when(self.skip, F.lit("skip")).when(self.good, F.lit("good"))
+                .otherwise(F.lit("bad")))
+
+
+def _apply(lines: DataFrame, check: LineCheck) -> DataFrame:
+    return lines.select(*LINE_COLUMNS, check.status.alias("status"),
+                        F.when(~check.skip & ~check.good, check.reason).alias("reason"),
+                        *check.values)
+
+
+def ratings_check(sep: str, header: str | None = None) -> LineCheck:
     text = stripped()
     fields = F.split(text, sep, -1)
     n = F.size(fields)
-    user = uint64(_field(fields, 0))
-    item = uint64(_field(fields, 1))
-    rating = rating_number(_field(fields, 2))
-    ts = epoch_ts(_field(fields, 3))
     four = n == 4
-    user, item = F.when(four, user), F.when(four, item)
-    rating, ts = F.when(four, rating), F.when(four, ts)
+    user = F.when(four, uint64(_field(fields, 0)))
+    item = F.when(four, uint64(_field(fields, 1)))
+    rating = F.when(four, rating_number(_field(fields, 2)))
+    ts = F.when(four, epoch_ts(_field(fields, 3)))
     skip = text == ""
     if header is not None:
         skip = skip | (text == header)
@@ -87,12 +102,11 @@ def parse_ratings(lines: DataFrame, sep: str, header: str | None = None) -> Data
     reason = (F.when(~four, F.format_string("expected 4 fields, found %d", n))
               .when(user.isNull(), "bad user id").when(item.isNull(), "bad item id")
               .when(rating.isNull(), "bad rating").otherwise("bad timestamp"))
-    return lines.select(*LINE_COLUMNS, *_status(good, skip, reason),
-                        user.alias("user_id"), item.alias("item_id"), rating.alias("rating"),
-                        ts.alias("ts"))
+    return LineCheck(good, skip, reason, [user.alias("user_id"), item.alias("item_id"),
+                                          rating.alias("rating"), ts.alias("ts")])
 
 
-def parse_users(lines: DataFrame) -> DataFrame:
+def users_check() -> LineCheck:
     text = stripped()
     fields = F.split(text, r"\|", -1)
     five = F.size(fields) == 5
@@ -101,14 +115,14 @@ def parse_users(lines: DataFrame) -> DataFrame:
     good = five & user.isNotNull() & age.isNotNull()
     reason = (F.when(~five, F.format_string("expected 5 fields, found %d", F.size(fields)))
               .when(user.isNull(), "bad user id").otherwise("bad age"))
-    return lines.select(*LINE_COLUMNS, *_status(good, text == "", reason),
-                        user.alias("user_id"), age.alias("age"),
-                        F.when(five, _field(fields, 2)).alias("sex"),
-                        F.when(five, _field(fields, 3)).alias("occupation"),
-                        F.when(five, _field(fields, 4)).alias("zip"))
+    return LineCheck(good, text == "", reason,
+                     [user.alias("user_id"), age.alias("age"),
+                      F.when(five, _field(fields, 2)).alias("sex"),
+                      F.when(five, _field(fields, 3)).alias("occupation"),
+                      F.when(five, _field(fields, 4)).alias("zip")])
 
 
-def parse_genres(lines: DataFrame) -> DataFrame:
+def genres_check() -> LineCheck:
     text = stripped()
     fields = F.split(text, r"\|", -1)
     two = F.size(fields) == 2
@@ -117,11 +131,10 @@ def parse_genres(lines: DataFrame) -> DataFrame:
     good = two & (name != "") & idx.isNotNull()
     reason = (F.when(~two, F.format_string("expected 2 fields, found %d", F.size(fields)))
               .when(name == "", "empty genre name").otherwise("bad genre index"))
-    return lines.select(*LINE_COLUMNS, *_status(good, text == "", reason),
-                        idx.alias("genre_idx"), name.alias("genre"))
+    return LineCheck(good, text == "", reason, [idx.alias("genre_idx"), name.alias("genre")])
 
 
-def parse_items_pipe(lines: DataFrame, known_indexes: list[int] | None = None) -> DataFrame:
+def items_pipe_check(known_indexes: list[int] | None = None) -> LineCheck:
     """Catalogue lines: id, title, three more fields, then 0/1 genre flags.
 
     ``known_indexes`` are the genre indexes a '1' may stand at; by default the
@@ -142,23 +155,46 @@ def parse_items_pipe(lines: DataFrame, known_indexes: list[int] | None = None) -
     reason = (F.when(~enough, F.format_string("expected at least 5 fields, found %d", F.size(fields)))
               .when(item.isNull(), "bad item id").when(~flags_ok, "flag not 0 or 1")
               .otherwise("flag without a genre dictionary entry"))
-    return lines.select(*LINE_COLUMNS, *_status(good, text == "", reason),
-                        item.alias("item_id"), F.when(enough, _field(fields, 1)).alias("title"),
-                        positions.alias("flag_positions"))
+    return LineCheck(good, text == "", reason,
+                     [item.alias("item_id"), F.when(enough, _field(fields, 1)).alias("title"),
+                      positions.alias("flag_positions")])
 
 
-def parse_items_csv(lines: DataFrame) -> DataFrame:
+def items_csv_check() -> LineCheck:
     text = stripped()
     ok = text.rlike(CSV_THREE_FIELDS)
-    pick = lambda g: F.regexp_extract(text, CSV_THREE_FIELDS, g)
+
+    def pick(group: int) -> Column:
+        return F.regexp_extract(text, CSV_THREE_FIELDS, group)
+
     id_text = F.when(pick(2) != "", pick(2)).otherwise(F.regexp_replace(pick(1), '""', '"'))
     title = F.when(pick(4) != "", pick(4)).otherwise(F.regexp_replace(pick(3), '""', '"'))
     item = F.when(ok, uint64(id_text))
     good = ok & item.isNotNull()
     reason = F.when(~ok, "not three CSV fields").otherwise("bad item id")
     skip = (text == "") | (text == MOVIES_CSV_HEADER)
-    return lines.select(*LINE_COLUMNS, *_status(good, skip, reason),
-                        item.alias("item_id"), F.when(ok, title).alias("title"))
+    return LineCheck(good, skip, reason, [item.alias("item_id"), F.when(ok, title).alias("title")])
+
+
+def parse_ratings(lines: DataFrame, sep: str, header: str | None = None) -> DataFrame:
+    """source, line_no, line, status, reason, user_id, item_id, rating, ts."""
+    return _apply(lines, ratings_check(sep, header))
+
+
+def parse_users(lines: DataFrame) -> DataFrame:
+    return _apply(lines, users_check())
+
+
+def parse_genres(lines: DataFrame) -> DataFrame:
+    return _apply(lines, genres_check())
+
+
+def parse_items_pipe(lines: DataFrame, known_indexes: list[int] | None = None) -> DataFrame:
+    return _apply(lines, items_pipe_check(known_indexes))
+
+
+def parse_items_csv(lines: DataFrame) -> DataFrame:
+    return _apply(lines, items_csv_check())
 
 
 def select_good(parsed: DataFrame, columns: list[str], strict: bool = False) -> DataFrame:
