@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelcast.operators import quality
 from reelcast.sources import tables
-from reelcast.sources.tables import table_path
+from reelcast.session import list_subfolders, path_exists, run_folder
 
 
 def clean_ratings(spark: SparkSession, folder: str, clean_path: str | None = None,
                   quarantine_path: str | None = None, overwrite: bool = False) -> DataFrame:
-    """Valid distinct rating rows; invalid rows go to a quarantine table with a reason.
+    """Valid distinct rating rows, written as a table; invalid rows go to a quarantine table.
 
-    With both paths given, the clean and quarantine tables are written there
-    and the clean table is returned as read back.
+    Without paths both tables go to a new folder below the checkpoint root.
+    The clean table is returned as read back.
     """
     valid, quarantine = quality.clean_ratings(tables.ratings(spark, folder),
                                               tables.user_profiles(spark, folder),
                                               tables.movies(spark, folder))
-    if clean_path and quarantine_path:
-        quality.write_clean_ratings(valid, quarantine, clean_path, quarantine_path, overwrite)
-        return spark.read.parquet(clean_path)
-    return valid
+    if not (clean_path and quarantine_path):
+        base = run_folder(spark, "clean-ratings")
+        clean_path, quarantine_path = f"{base}/clean", f"{base}/quarantine"
+    quality.write_clean_ratings(valid, quarantine, clean_path, quarantine_path, overwrite)
+    return spark.read.parquet(clean_path)
 
 
 CLEAN_RATINGS_SQL = """
@@ -34,9 +35,14 @@ WHERE r.rating IS NOT NULL AND r.ts IS NOT NULL AND r.rating BETWEEN 0.5 AND 5
 """
 
 
-def latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """The current rating per (user, movie): latest ts, then the higher rating."""
-    return quality.latest_ratings(tables.ratings(spark, folder))
+def latest_ratings(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """The current rating per (user, movie): latest ts, then the higher rating.
+
+    The ratings are upserted into the keyed table ``table`` (by default a new
+    one below the checkpoint root) and the table's current version is returned.
+    """
+    return upsert_latest_ratings(spark, tables.ratings(spark, folder),
+                                 table or run_folder(spark, "latest-ratings"))
 
 
 LATEST_RATINGS_SQL = """
@@ -50,20 +56,25 @@ WHERE rn = 1
 def upsert_latest_ratings(spark: SparkSession, updates: DataFrame, table: str) -> DataFrame:
     """Merge rating rows into a latest-rating table stored in versions under ``table``.
 
-    Each merge writes ``table/version=<n+1>`` from version n plus the updates,
-    so a failed write never damages the current version and merging the same
-    rows twice gives the same table.
+    Each merge writes ``table/version=<n+1>`` from version n plus the updates
+    and commits it with a ``_SUCCESS`` marker, so a failed write never damages
+    the current version (a retry rewrites the unfinished one), and merging the
+    same rows twice gives the same table.
     """
-    from reelcast.session import path_exists
-    current = None
-    version = 0
-    if path_exists(spark, table):
-        existing = spark.read.parquet(table)
-        version = existing.agg({"version": "max"}).first()[0] or 0
-        current = existing.where(existing.version == version).drop("version")
+    version = current_version(spark, table)
+    current = spark.read.parquet(f"{table}/version={version}") if version else None
     merged = quality.latest_ratings(updates) if current is None else quality.merge_latest(current, updates)
-    merged.write.mode("errorifexists").parquet(f"{table}/version={version + 1}")
-    return spark.read.parquet(f"{table}/version={version + 1}")
+    target = f"{table}/version={version + 1}"
+    merged.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def current_version(spark: SparkSession, table: str) -> int:
+    """The newest committed version of a versioned table (0 when there is none)."""
+    versions = [int(name.split("=", 1)[1]) for name in list_subfolders(spark, table)
+                if name.startswith("version=")]
+    committed = [v for v in versions if path_exists(spark, f"{table}/version={v}/_SUCCESS")]
+    return max(committed, default=0)
 
 
 def train_test_split(spark: SparkSession, folder: str, train_path: str | None = None,
@@ -82,5 +93,3 @@ SELECT user_id, item_id, rating, ts,
 FROM ratings
 """
 
-__all__ = ["clean_ratings", "latest_ratings", "upsert_latest_ratings", "train_test_split",
-           "table_path"]

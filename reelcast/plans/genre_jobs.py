@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelcast.operators import genre_stats
 from reelcast.plans.common import genre_names
+from reelcast.session import run_folder
 from reelcast.sources import tables
 
 _GENRE_SQL = """
@@ -19,12 +20,11 @@ item_genre AS (SELECT c.item_id, g.genre_idx, g.genre FROM cat c
 def item_genres(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
     """Genre names of every catalogue entry whose flags all have a dictionary entry.
 
-    Entries with an unknown flag are set aside; with ``rejects_path`` they are
-    written there with a reason.
+    Entries with an unknown flag are set aside with a reason, written to
+    ``rejects_path`` (by default a new folder below the checkpoint root).
     """
     good, bad = genre_stats.item_genres(tables.catalog(spark, folder), genre_names(spark, folder))
-    if rejects_path:
-        bad.write.mode("errorifexists").parquet(rejects_path)
+    bad.write.mode("errorifexists").parquet(rejects_path or run_folder(spark, "item-genre-rejects"))
     return good
 
 

@@ -2,9 +2,10 @@
 
 Every job reads the ``raw_lines`` table of a folder (or any table of
 source, line_no, line such as :func:`reelcast.sources.raw_text.read_lines`
-returns), keeps the lines of its file type and parses them.  Optional paths
-write the good rows and the quarantined lines; ``strict=True`` fails the job
-on the first bad line instead.
+returns), keeps the lines of its file type and parses them.  Bad lines are
+written to a quarantine table with a reason (by default in a new folder below
+the checkpoint root); rating files also write their good rows as a ratings
+table.  ``strict=True`` fails the job on the first bad line instead.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.plans.common import genre_names
+from reelcast.session import run_folder
 from reelcast.sources import raw_text, tables
 from reelcast.sources.raw_text import ends_with, is_ratings_csv
 
@@ -20,13 +22,21 @@ RATING_ROW = ["source", "line_no", "user_id", "item_id", "rating", "ts"]
 
 
 def _finish(parsed: DataFrame, columns: list[str], strict: bool, out_path: str | None,
-            quarantine_path: str | None) -> DataFrame:
-    good = raw_text.select_good(parsed, columns, strict)
-    if quarantine_path:
+            quarantine_path: str | None, name: str, write_rows: bool = False) -> DataFrame:
+    """Write the quarantine (and, if asked, the good rows) and return the good rows."""
+    spark = parsed.sparkSession
+    base = None
+    if not strict:
+        if quarantine_path is None:
+            base = run_folder(spark, name)
+            quarantine_path = f"{base}/quarantine"
         raw_text.bad_lines(parsed).write.mode("errorifexists").parquet(quarantine_path)
+    good = raw_text.select_good(parsed, columns, strict)
+    if out_path is None and write_rows:
+        out_path = f"{base or run_folder(spark, name)}/rows"
     if out_path:
         good.write.mode("errorifexists").parquet(out_path)
-        return parsed.sparkSession.read.parquet(out_path)
+        return spark.read.parquet(out_path)
     return good
 
 
@@ -36,7 +46,7 @@ def ingest_ratings_text(spark: SparkSession, folder: str, strict: bool = False,
     """Tab-separated rating files (user, item, rating, epoch seconds) to typed rows."""
     lines = lines if lines is not None else tables.raw_lines(spark, folder)
     parsed = raw_text.parse_ratings(lines.where(ends_with("/u.data")), "\t")
-    return _finish(parsed, RATING_ROW, strict, out_path, quarantine_path)
+    return _finish(parsed, RATING_ROW, strict, out_path, quarantine_path, "ingest-ratings-text", True)
 
 
 def ingest_ratings_csv(spark: SparkSession, folder: str, strict: bool = False,
@@ -45,7 +55,7 @@ def ingest_ratings_csv(spark: SparkSession, folder: str, strict: bool = False,
     """A folder of comma-separated rating files, each with a header, to typed rows."""
     lines = lines if lines is not None else tables.raw_lines(spark, folder)
     parsed = raw_text.parse_ratings(lines.where(is_ratings_csv()), ",", raw_text.RATINGS_CSV_HEADER)
-    return _finish(parsed, RATING_ROW, strict, out_path, quarantine_path)
+    return _finish(parsed, RATING_ROW, strict, out_path, quarantine_path, "ingest-ratings-csv", True)
 
 
 def ingest_users(spark: SparkSession, folder: str, strict: bool = False,
@@ -55,7 +65,7 @@ def ingest_users(spark: SparkSession, folder: str, strict: bool = False,
     lines = lines if lines is not None else tables.raw_lines(spark, folder)
     parsed = raw_text.parse_users(lines.where(ends_with("/u.user")))
     return _finish(parsed, ["source", "line_no", "user_id", "age", "sex", "occupation", "zip"],
-                   strict, out_path, quarantine_path)
+                   strict, out_path, quarantine_path, "ingest-users")
 
 
 def ingest_genres(spark: SparkSession, folder: str, lines: DataFrame | None = None) -> DataFrame:
@@ -81,7 +91,7 @@ def ingest_items_pipe(spark: SparkSession, folder: str, strict: bool = False,
     gmap = genre_map_literal(names)
     parsed = parsed.withColumn("genres", F.transform("flag_positions", lambda p: F.try_element_at(gmap, p)))
     return _finish(parsed, ["source", "line_no", "item_id", "title", "genres"], strict, out_path,
-                   quarantine_path)
+                   quarantine_path, "ingest-items-pipe")
 
 
 def ingest_items_csv(spark: SparkSession, folder: str, strict: bool = False,
@@ -90,7 +100,8 @@ def ingest_items_csv(spark: SparkSession, folder: str, strict: bool = False,
     """A quoted comma-separated catalogue file to id and whole title."""
     lines = lines if lines is not None else tables.raw_lines(spark, folder)
     parsed = raw_text.parse_items_csv(lines.where(ends_with("/movies.csv")))
-    return _finish(parsed, ["source", "line_no", "item_id", "title"], strict, out_path, quarantine_path)
+    return _finish(parsed, ["source", "line_no", "item_id", "title"], strict, out_path, quarantine_path,
+                   "ingest-items-csv")
 
 
 def raw_line_audit(spark: SparkSession, folder: str, lines: DataFrame | None = None) -> DataFrame:
