@@ -122,3 +122,30 @@ def cold_start_report(ratings: DataFrame, user_factors: DataFrame, item_factors:
         "items_rated",
         (F.col("items_rated") - F.col("items_covered")).alias("items_cold"),
         (F.col("_rows") - F.coalesce(F.col("_warm_rows"), F.lit(0))).alias("rows_unscorable"))
+
+
+def baseline_rmse(ratings: DataFrame) -> DataFrame:
+    """Error of the two baselines a factor model should beat, per side of the hash split.
+
+    Fitted on the training rows: the global mean mu, item biases
+    b_i = mean(r - mu) and user biases b_u = mean(r - mu - b_i).  Every
+    non-null rating is scored by mu (rmse_mean) and by mu + b_u + b_i
+    (rmse_bias), an unseen user or item contributing no bias.
+    """
+    rated = (ratings.where(F.col("rating").isNotNull()).select("user_id", "item_id", "rating")
+             .withColumn("_train", is_train()))
+    train = rated.where("_train")
+    mu = train.agg(F.avg("rating").alias("_mu"), F.lit(1).alias("_one"))
+    with_mu = rated.withColumn("_one", F.lit(1)).join(F.broadcast(mu), "_one")
+    item_bias = (with_mu.where("_train").groupBy("item_id")
+                 .agg(F.avg(F.col("rating") - F.col("_mu")).alias("_bi")))
+    with_bi = with_mu.join(item_bias, "item_id", "left").fillna(0.0, ["_bi"])
+    user_bias = (with_bi.where("_train").groupBy("user_id")
+                 .agg(F.avg(F.col("rating") - F.col("_mu") - F.col("_bi")).alias("_bu")))
+    scored = with_bi.join(user_bias, "user_id", "left").fillna(0.0, ["_bu"])
+    e_mean = F.col("rating") - F.col("_mu")
+    e_bias = e_mean - F.col("_bi") - F.col("_bu")
+    split = F.when(F.col("_train"), "train").otherwise("test")
+    return (scored.groupBy(split.alias("split"))
+            .agg(F.count(F.lit(1)).alias("n_scored"), F.sqrt(F.avg(e_mean * e_mean)).alias("rmse_mean"),
+                 F.sqrt(F.avg(e_bias * e_bias)).alias("rmse_bias")))

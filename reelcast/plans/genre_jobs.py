@@ -104,3 +104,17 @@ SELECT c.item_id, c.title,
        f.features
 FROM cat c JOIN item_factors f ON f.id = c.item_id AND f.model_tag = '20261201'
 """
+
+
+def genre_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """How each genre's volume and mean rating move from year to year."""
+    return genre_stats.genre_rating_trend(tables.ratings(spark, folder), tables.catalog(spark, folder),
+                                          genre_names(spark, folder))
+
+
+GENRE_RATING_TREND_SQL = _GENRE_SQL + """
+SELECT g.genre, CAST(year(r.ts AT TIME ZONE 'UTC') AS INTEGER) AS year, count(*) AS n_rows,
+       avg(r.rating) AS avg_rating
+FROM ratings r JOIN item_genre g USING (item_id)
+WHERE r.rating IS NOT NULL AND r.ts IS NOT NULL GROUP BY 1, 2
+"""

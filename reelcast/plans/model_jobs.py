@@ -184,3 +184,25 @@ def rating_residuals_by_genre(spark: SparkSession, folder: str, tag: str = DEFAU
     scored = scoring.actual_vs_predicted(tables.ratings(spark, folder), saved_model(spark, folder, tag))
     return genre_stats.rating_residuals_by_genre(scored, tables.catalog(spark, folder),
                                                  genre_names(spark, folder))
+
+
+def baseline_rmse(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out error of the mean and bias baselines, the bar a factor model must clear."""
+    return scoring.baseline_rmse(tables.ratings(spark, folder))
+
+
+BASELINE_RMSE_SQL = """
+WITH r AS (SELECT user_id, item_id, rating,
+                  ('0x' || substr(md5('7856:' || user_id || ':' || item_id), 1, 8))::BIGINT
+                    / 4294967296.0 < 0.7 AS is_train
+           FROM ratings WHERE rating IS NOT NULL),
+mu AS (SELECT avg(rating) AS mu FROM r WHERE is_train),
+bi AS (SELECT item_id, avg(rating - mu) AS bi FROM r, mu WHERE is_train GROUP BY item_id),
+bu AS (SELECT user_id, avg(rating - mu - coalesce(bi, 0)) AS bu
+       FROM r CROSS JOIN mu LEFT JOIN bi USING (item_id) WHERE is_train GROUP BY user_id),
+s AS (SELECT CASE WHEN is_train THEN 'train' ELSE 'test' END AS split, rating - mu AS em,
+             rating - mu - coalesce(bi, 0) - coalesce(bu, 0) AS eb
+      FROM r CROSS JOIN mu LEFT JOIN bi USING (item_id) LEFT JOIN bu USING (user_id))
+SELECT split, count(*) AS n_scored, sqrt(avg(em * em)) AS rmse_mean, sqrt(avg(eb * eb)) AS rmse_bias
+FROM s GROUP BY split
+"""
