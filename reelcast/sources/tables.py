@@ -49,10 +49,13 @@ def catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_movies(movies_df: DataFrame) -> DataFrame:
-    """Collapse repeated catalogue rows to one per item_id (copies are identical)."""
-    return (movies_df.groupBy("item_id")
-            .agg(F.first("title").alias("title"),
-                 F.first("genre_flags").alias("genre_flags")))
+    """Collapse repeated catalogue rows to one per item_id.
+
+    Rows that share an item_id are identical copies, so a key-only hash
+    aggregation over the three columns both removes them and stays on the
+    fast (non-sorting) aggregation path.
+    """
+    return movies_df.select("item_id", "title", "genre_flags").distinct()
 
 
 def genres(spark: SparkSession, folder: str) -> DataFrame:

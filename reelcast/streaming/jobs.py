@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelcast.functions.dates import utc_date
 from reelcast.functions.vectors import dot
 from reelcast.operators.quality import RATING_COLUMNS, rating_problems
+from reelcast.session import path_exists
 from reelcast.sources.models import FactorModel
 
 RATINGS_SCHEMA = "user_id bigint, item_id bigint, rating double, ts timestamp"
@@ -77,10 +78,14 @@ def _start(df: DataFrame, paths: StreamPaths, available_now: bool,
 
 def read_upserts(spark: SparkSession, out: str, keys: list[str], schema: str | None = None) -> DataFrame:
     """The current table of an upsert log: the newest row per key."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema + ", batch_id bigint")
-    log = reader.parquet(out)
+    if not path_exists(spark, out):
+        if schema is None:
+            raise FileNotFoundError(out)
+        # No batch has produced output yet: the table is empty.
+        log = spark.createDataFrame([], schema + ", batch_id bigint")
+    else:
+        reader = spark.read.schema(schema + ", batch_id bigint") if schema else spark.read
+        log = reader.parquet(out)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -219,4 +224,6 @@ def start_clean_ingest(stream: DataFrame, profiles: DataFrame, catalog_ids: Data
 
 
 def read_clean(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    if not path_exists(spark, paths.out):
+        return spark.createDataFrame([], RATINGS_SCHEMA)
     return spark.read.schema(RATINGS_SCHEMA).parquet(paths.out)

@@ -93,3 +93,13 @@ def test_clean_ingest_dedupes_across_batches(spark, source):
     assert got == [(1, 10, 2.0), (1, 10, 4.0), (2, 10, 3.0), (2, 10, 5.0), (5, 12, 1.0)]
     reasons = sorted(r.reason for r in spark.read.parquet(bad.out).collect())
     assert reasons == ["null rating", "null ts", "rating off scale"]
+
+
+def test_empty_stream_gives_empty_tables(spark):
+    folder = tempfile.mkdtemp(prefix="reelcast-test-src-")
+    _write(folder, "part-1.parquet", [(1, 1, 1.0, _t(1))])
+    paths = _paths()
+    # A filter that keeps nothing: the upsert log is never written.
+    stream = jobs.rating_stream(spark, folder).where("user_id < 0")
+    jobs.start_item_totals(stream, paths).awaitTermination()
+    assert jobs.read_item_totals(spark, paths).count() == 0
