@@ -36,11 +36,14 @@ from pyspark.sql import functions as F
 # by value means workers need numpy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Left blocks hold up to DEFAULT_BLOCK_SIZE vectors, right blocks RIGHT_BLOCK_FACTOR
-# times as many: a block pair is at most 8M scores (64 MB), and wide right blocks
-# keep the number of per-block top-k rows, which the final window sorts, small.
+# Left blocks hold up to DEFAULT_BLOCK_SIZE vectors and right blocks up to
+# RIGHT_BLOCK_SIZE.  Wide right blocks mean each left row is copied to few tasks
+# and yields few per-block top-k rows for the final window; inside a task the
+# right block is scored TILE columns at a time, so memory stays near
+# DEFAULT_BLOCK_SIZE x TILE doubles (64 MB) whatever the block width.
 DEFAULT_BLOCK_SIZE = 1024
-RIGHT_BLOCK_FACTOR = 8
+RIGHT_BLOCK_SIZE = 65536
+TILE = 8192
 
 
 @dataclass(frozen=True)
@@ -126,10 +129,10 @@ def fast_scores(left: np.ndarray, right: np.ndarray, measure: str, lnorm, rnorm
     return lsq[:, None] + rsq[None, :] - 2.0 * prod, scale * (1.0 + lsq + rmax * rmax)
 
 
-def select_pairs(left: np.ndarray, right: np.ndarray, left_ids: np.ndarray, right_ids: np.ndarray,
-                 spec: PairSpec, excluded: np.ndarray | None = None
+def _select_tile(left: np.ndarray, right: np.ndarray, left_ids: np.ndarray, right_ids: np.ndarray,
+                 spec: PairSpec, excluded: np.ndarray | None
                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row positions, column positions and exact scores of the pairs to keep."""
+    """Row positions, column positions and exact scores kept from one tile."""
     valid = np.ones((len(left_ids), len(right_ids)), dtype=bool)
     if spec.exclude_self:
         valid &= left_ids[:, None] != right_ids[None, :]
@@ -146,7 +149,7 @@ def select_pairs(left: np.ndarray, right: np.ndarray, left_ids: np.ndarray, righ
         keep = exact >= spec.threshold
         return rows[keep], cols[keep], exact[keep]
     # top_k: cut each row at its k-th best approximate score less twice the
-    # error bound, score the survivors exactly, order them by score and id.
+    # error bound and score the survivors exactly.
     key = approx if spec.descending else -approx
     key = np.where(valid, key, -np.inf)
     n_right = key.shape[1]
@@ -156,18 +159,56 @@ def select_pairs(left: np.ndarray, right: np.ndarray, left_ids: np.ndarray, righ
     else:
         keep = valid
     rows, cols = np.nonzero(keep)
-    exact = exact_scores(left, right, rows, cols, spec.measure, lnorm, rnorm)
+    return rows, cols, exact_scores(left, right, rows, cols, spec.measure, lnorm, rnorm)
+
+
+def _best_k(rows: np.ndarray, cols: np.ndarray, exact: np.ndarray, right_ids: np.ndarray,
+            spec: PairSpec) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keep each row's k best candidates by exact score, ties to the lower right id."""
+    if len(rows) == 0:
+        return rows, cols, exact
     exact_key = exact if spec.descending else -exact
     order = np.lexsort((right_ids[cols], -exact_key, rows))
     rows, cols, exact = rows[order], cols[order], exact[order]
-    if len(rows) == 0:
-        return rows, cols, exact
     starts = np.r_[0, np.flatnonzero(np.diff(rows)) + 1]
     run_id = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(rows)]))
     take = (np.arange(len(rows)) - starts[run_id]) < spec.k
     return rows[take], cols[take], exact[take]
 
 
+def select_pairs(left: np.ndarray, right: np.ndarray, left_ids: np.ndarray, right_ids: np.ndarray,
+                 spec: PairSpec, excluded_pairs: tuple[np.ndarray, np.ndarray] | None = None,
+                 left_attr: np.ndarray | None = None, right_attr: np.ndarray | None = None,
+                 tile: int = TILE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row positions, column positions and exact scores of the pairs to keep.
+
+    The right side is processed ``tile`` columns at a time; for 'top_k' each
+    tile's candidates are merged and cut again at the end.
+    """
+    parts = []
+    for c0 in range(0, len(right_ids), tile):
+        c1 = min(c0 + tile, len(right_ids))
+        excluded = None
+        if left_attr is not None:
+            excluded = np.abs(left_attr[:, None] - right_attr[None, c0:c1]) > spec.max_gap
+        if excluded_pairs is not None:
+            lpos, rpos = excluded_pairs
+            inside = (rpos >= c0) & (rpos < c1)
+            if inside.any():
+                if excluded is None:
+                    excluded = np.zeros((len(left_ids), c1 - c0), dtype=bool)
+                excluded[lpos[inside], rpos[inside] - c0] = True
+        rows, cols, vals = _select_tile(left, right[c0:c1], left_ids, right_ids[c0:c1], spec, excluded)
+        parts.append((rows, cols + c0, vals))
+    if not parts:
+        empty = np.zeros(0, dtype=np.int64)
+        return empty, empty, np.zeros(0)
+    rows, cols, vals = (np.concatenate([p[i] for p in parts]) for i in range(3))
+    if spec.select == "top_k":
+        return _best_k(rows, cols, vals, right_ids, spec)
+    return rows, cols, vals
+
+
 def _block_counts(left: DataFrame, right: DataFrame, keys: list[str], block_size: int,
                   right_block_size: int) -> DataFrame:
     lc = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_left"))
@@ -184,7 +225,8 @@ def _attach_counts(df: DataFrame, counts: DataFrame, keys: list[str]) -> DataFra
 
 def pair_blocks(left: DataFrame, right: DataFrame, keys: list[str], spec: PairSpec,
                 block_size: int = DEFAULT_BLOCK_SIZE, exclude: DataFrame | None = None,
-                keep_all_ranks: bool = False) -> DataFrame:
+                keep_all_ranks: bool = False, right_block_size: int = RIGHT_BLOCK_SIZE,
+                tile: int = TILE) -> DataFrame:
     """Score pairs of rows that share ``keys``.
 
     left:    keys, left_id bigint, left_vec array<double>
@@ -196,14 +238,14 @@ def pair_blocks(left: DataFrame, right: DataFrame, keys: list[str], spec: PairSp
         tagged = [None if df is None else df.withColumn("_pair_key", F.lit(0))
                   for df in (left, right, exclude)]
         out = pair_blocks(tagged[0], tagged[1], ["_pair_key"], spec, block_size, tagged[2],
-                          keep_all_ranks)
+                          keep_all_ranks, right_block_size, tile)
         return out.drop("_pair_key")
 
     spark = left.sparkSession
     # The per-key block counts stay a lazy part of the plan: AQE broadcasts
     # them once their measured size is known (one row per key), and the
     # inputs are read once for the whole job rather than once more for a count.
-    counts = _block_counts(left, right, keys, block_size, block_size * RIGHT_BLOCK_FACTOR)
+    counts = _block_counts(left, right, keys, block_size, right_block_size)
     # A fixed partition count for the block pairs: AQE may not fold them into a
     # few tasks when the inputs are small but the pair work is not.
     n_parts = max(spark.sparkContext.defaultParallelism,
@@ -271,20 +313,18 @@ def pair_blocks(left: DataFrame, right: DataFrame, keys: list[str], spec: PairSp
                 w = spec.band_codes
                 lmat, left_codes = lmat[:, :-w], lmat[:, -w:]
                 rmat, right_codes = rmat[:, :-w], rmat[:, -w:]
-        excluded = None
+        lattr = rattr = excluded_pairs = None
         if spec.max_gap is not None:
             lattr, rattr = lmat[:, -1], rmat[:, -1]
             lmat, rmat = lmat[:, :-1], rmat[:, :-1]
-            excluded = np.abs(lattr[:, None] - rattr[None, :]) > spec.max_gap
         if marks_mask.any():
             marked = rpdf[marks_mask]
             lpos = pd.Index(left_ids).get_indexer(marked["excluded_left_id"].to_numpy(dtype=np.int64))
             rpos = pd.Index(right_ids).get_indexer(marked["right_id"].to_numpy(dtype=np.int64))
             ok = (lpos >= 0) & (rpos >= 0)
-            if excluded is None:
-                excluded = np.zeros((len(left_ids), len(right_ids)), dtype=bool)
-            excluded[lpos[ok], rpos[ok]] = True
-        rows, cols, vals = select_pairs(lmat, rmat, left_ids, right_ids, spec, excluded)
+            excluded_pairs = (lpos[ok], rpos[ok])
+        rows, cols, vals = select_pairs(lmat, rmat, left_ids, right_ids, spec, excluded_pairs,
+                                        lattr, rattr, tile)
         if left_codes is not None and len(rows):
             first_band = np.argmax(left_codes[rows] == right_codes[cols], axis=1)
             keep = first_band == int(lpdf["band"].iloc[0])

@@ -54,7 +54,8 @@ def test_top_k_matches_brute_force(spark, measure, block_size):
     left, right = _made_up()
     spec = PairSpec(measure=measure, select="top_k", k=4)
     ldf, rdf = _frames(spark, left, right)
-    got = pair_blocks(ldf, rdf, ["key"], spec, block_size=block_size).collect()
+    got = pair_blocks(ldf, rdf, ["key"], spec, block_size=block_size, right_block_size=2 * block_size,
+                      tile=max(2, block_size // 2)).collect()
     got = sorted((r.key, r.left_id, r.right_id, round(r.score, 9), r.rank) for r in got)
     assert got == _brute(left, right, spec)
 
@@ -65,7 +66,7 @@ def test_threshold_self_pairs_and_exclusions(spark):
     right = [(k, i, v) for k, i, v in left]
     spec = PairSpec(measure="cosine", select="threshold", threshold=0.5, exclude_self=True)
     ldf, rdf = _frames(spark, left, right)
-    got = pair_blocks(ldf, rdf, ["key"], spec, block_size=4).collect()
+    got = pair_blocks(ldf, rdf, ["key"], spec, block_size=4, right_block_size=6, tile=4).collect()
     got = sorted((r.key, r.left_id, r.right_id, round(r.score, 9)) for r in got)
     assert got == _brute(left, right, spec)
 
@@ -77,7 +78,8 @@ def test_excluded_pairs_are_not_candidates(spark):
     ldf, rdf = _frames(spark, left, right)
     ex_rows = [(k, i, r) for (k, i, _v) in left for (rk, r, _w) in right if rk == k and (i, r) in exclude]
     ex = spark.createDataFrame(ex_rows, "key string, left_id bigint, right_id bigint")
-    got = pair_blocks(ldf, rdf, ["key"], spec, block_size=2, exclude=ex).collect()
+    got = pair_blocks(ldf, rdf, ["key"], spec, block_size=2, exclude=ex, right_block_size=3,
+                      tile=2).collect()
     got = sorted((r.key, r.left_id, r.right_id, round(r.score, 9), r.rank) for r in got)
     assert got == _brute(left, right, spec, exclude)
 
@@ -87,6 +89,7 @@ def test_all_pairs(spark):
     right = [(k, i - 100, v) for k, i, v in right]
     spec = PairSpec(select="all", exclude_self=True)
     ldf, rdf = _frames(spark, left, right)
-    got = sorted((r.key, r.left_id, r.right_id) for r in pair_blocks(ldf, rdf, ["key"], spec, 2).collect())
+    got = sorted((r.key, r.left_id, r.right_id) for r in pair_blocks(ldf, rdf, ["key"], spec, 2,
+                                                                              right_block_size=3, tile=2).collect())
     want = sorted((lk, li, ri) for lk, li, _ in left for rk, ri, _ in right if lk == rk and li != ri)
     assert got == want
