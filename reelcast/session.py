@@ -8,20 +8,39 @@ import uuid
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
+    # Runtime re-planning: coalesce small shuffle partitions, split skewed ones
+    # (a blockbuster movie), and broadcast join sides only once measured small.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Scan splits and shuffle partitions sized to fit comfortably in executor memory.
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Arrow batches for the pandas block scorer: whole blocks, not the 10k-row default.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "100000",
     "spark.ui.enabled": "false",
 }
 
 
+# Streaming state (per-key totals, de-duplication sets) in RocksDB on local disk,
+# checkpointed like the default store but free to outgrow executor memory.  Worth
+# its per-batch overhead once state reaches many millions of keys.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "reelcast", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "reelcast", extra: dict | None = None,
+                  large_state: bool = False) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
+    if large_state:
+        conf.update(ROCKSDB_STATE)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():

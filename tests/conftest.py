@@ -25,7 +25,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     folder = tempfile.mkdtemp(prefix="reelcast-test-ckpt-")
-    session = (SparkSession.builder.master("local[4]").appName("reelcast-tests")
+    session = (SparkSession.builder.master("local[*]").appName("reelcast-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
