@@ -36,13 +36,16 @@ from pyspark.sql import functions as F
 # by value means workers need numpy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Left blocks hold up to DEFAULT_BLOCK_SIZE vectors and right blocks up to
-# RIGHT_BLOCK_SIZE.  Wide right blocks mean each left row is copied to few tasks
-# and yields few per-block top-k rows for the final window; inside a task the
-# right block is scored TILE columns at a time, so memory stays near
-# DEFAULT_BLOCK_SIZE x TILE doubles (64 MB) whatever the block width.
+# Block shapes.  Right blocks hold up to RIGHT_BLOCK_SIZE vectors, so each left
+# row is copied to few tasks and yields few per-block top-k rows for the final
+# window.  Left blocks hold between DEFAULT_BLOCK_SIZE and LEFT_BLOCK_MAX
+# vectors: as few blocks as keep every core busy, since each right row is
+# copied once per left block.  Inside a task, blocks are scored in tiles of
+# TILE_ROWS x TILE doubles (64 MB) whatever the block sizes.
 DEFAULT_BLOCK_SIZE = 1024
+LEFT_BLOCK_MAX = 16384
 RIGHT_BLOCK_SIZE = 65536
+TILE_ROWS = 1024
 TILE = 8192
 
 
@@ -179,43 +182,66 @@ def _best_k(rows: np.ndarray, cols: np.ndarray, exact: np.ndarray, right_ids: np
 def select_pairs(left: np.ndarray, right: np.ndarray, left_ids: np.ndarray, right_ids: np.ndarray,
                  spec: PairSpec, excluded_pairs: tuple[np.ndarray, np.ndarray] | None = None,
                  left_attr: np.ndarray | None = None, right_attr: np.ndarray | None = None,
-                 tile: int = TILE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                 tile: int = TILE, tile_rows: int = TILE_ROWS
+                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row positions, column positions and exact scores of the pairs to keep.
 
-    The right side is processed ``tile`` columns at a time; for 'top_k' each
-    tile's candidates are merged and cut again at the end.
+    The block pair is processed in tiles of ``tile_rows`` x ``tile``; for
+    'top_k' each row's candidates from all its tiles are merged and cut again.
     """
-    parts = []
-    for c0 in range(0, len(right_ids), tile):
-        c1 = min(c0 + tile, len(right_ids))
-        excluded = None
-        if left_attr is not None:
-            excluded = np.abs(left_attr[:, None] - right_attr[None, c0:c1]) > spec.max_gap
-        if excluded_pairs is not None:
-            lpos, rpos = excluded_pairs
-            inside = (rpos >= c0) & (rpos < c1)
-            if inside.any():
-                if excluded is None:
-                    excluded = np.zeros((len(left_ids), c1 - c0), dtype=bool)
-                excluded[lpos[inside], rpos[inside] - c0] = True
-        rows, cols, vals = _select_tile(left, right[c0:c1], left_ids, right_ids[c0:c1], spec, excluded)
-        parts.append((rows, cols + c0, vals))
-    if not parts:
+    out = []
+    for r0 in range(0, len(left_ids), tile_rows):
+        r1 = min(r0 + tile_rows, len(left_ids))
+        parts = []
+        for c0 in range(0, len(right_ids), tile):
+            c1 = min(c0 + tile, len(right_ids))
+            excluded = None
+            if left_attr is not None:
+                excluded = np.abs(left_attr[r0:r1, None] - right_attr[None, c0:c1]) > spec.max_gap
+            if excluded_pairs is not None:
+                lpos, rpos = excluded_pairs
+                inside = (lpos >= r0) & (lpos < r1) & (rpos >= c0) & (rpos < c1)
+                if inside.any():
+                    if excluded is None:
+                        excluded = np.zeros((r1 - r0, c1 - c0), dtype=bool)
+                    excluded[lpos[inside] - r0, rpos[inside] - c0] = True
+            rows, cols, vals = _select_tile(left[r0:r1], right[c0:c1], left_ids[r0:r1],
+                                            right_ids[c0:c1], spec, excluded)
+            parts.append((rows + r0, cols + c0, vals))
+        if not parts:
+            continue
+        rows, cols, vals = (np.concatenate([p[i] for p in parts]) for i in range(3))
+        if spec.select == "top_k":
+            rows, cols, vals = _best_k(rows, cols, vals, right_ids, spec)
+        out.append((rows, cols, vals))
+    if not out:
         empty = np.zeros(0, dtype=np.int64)
         return empty, empty, np.zeros(0)
-    rows, cols, vals = (np.concatenate([p[i] for p in parts]) for i in range(3))
-    if spec.select == "top_k":
-        return _best_k(rows, cols, vals, right_ids, spec)
-    return rows, cols, vals
+    return tuple(np.concatenate([p[i] for p in out]) for i in range(3))
 
 
 def _block_counts(left: DataFrame, right: DataFrame, keys: list[str], block_size: int,
-                  right_block_size: int) -> DataFrame:
+                  left_block_max: int, right_block_size: int, cores: int) -> DataFrame:
+    """Blocks per key.
+
+    Right blocks follow the size bound.  Left blocks lie between the two size
+    bounds: a key gets its share of the cores (in proportion to its left rows)
+    as block pairs, and no more, since every extra left block costs one more
+    copy of the key's right rows.
+    """
     lc = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_left"))
     rc = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_right"))
-    return (lc.join(rc, keys)
-            .withColumn("_left_blocks", F.ceil(F.col("_n_left") / block_size).cast("int"))
-            .withColumn("_right_blocks", F.ceil(F.col("_n_right") / right_block_size).cast("int"))
+    per_key = lc.join(rc, keys).withColumn("_one", F.lit(1))
+    # One aggregated row: the left rows of all keys together.
+    total = per_key.agg(F.sum("_n_left").alias("_all_left"), F.lit(1).alias("_one"))
+    right_blocks = F.ceil(F.col("_n_right") / right_block_size)
+    share = F.ceil(F.lit(cores) * F.col("_n_left") / F.col("_all_left"))
+    fewest = F.ceil(F.col("_n_left") / left_block_max)
+    most = F.ceil(F.col("_n_left") / block_size)
+    left_blocks = F.greatest(fewest, F.least(most, F.ceil(share / F.col("_right_blocks"))), F.lit(1))
+    return (per_key.join(F.broadcast(total), "_one")
+            .withColumn("_right_blocks", right_blocks.cast("int"))
+            .withColumn("_left_blocks", left_blocks.cast("int"))
             .select(*keys, "_left_blocks", "_right_blocks"))
 
 
@@ -226,7 +252,8 @@ def _attach_counts(df: DataFrame, counts: DataFrame, keys: list[str]) -> DataFra
 def pair_blocks(left: DataFrame, right: DataFrame, keys: list[str], spec: PairSpec,
                 block_size: int = DEFAULT_BLOCK_SIZE, exclude: DataFrame | None = None,
                 keep_all_ranks: bool = False, right_block_size: int = RIGHT_BLOCK_SIZE,
-                tile: int = TILE) -> DataFrame:
+                tile: int = TILE, left_block_max: int = LEFT_BLOCK_MAX,
+                tile_rows: int = TILE_ROWS) -> DataFrame:
     """Score pairs of rows that share ``keys``.
 
     left:    keys, left_id bigint, left_vec array<double>
@@ -238,18 +265,19 @@ def pair_blocks(left: DataFrame, right: DataFrame, keys: list[str], spec: PairSp
         tagged = [None if df is None else df.withColumn("_pair_key", F.lit(0))
                   for df in (left, right, exclude)]
         out = pair_blocks(tagged[0], tagged[1], ["_pair_key"], spec, block_size, tagged[2],
-                          keep_all_ranks, right_block_size, tile)
+                          keep_all_ranks, right_block_size, tile, left_block_max, tile_rows)
         return out.drop("_pair_key")
 
     spark = left.sparkSession
     # The per-key block counts stay a lazy part of the plan: AQE broadcasts
     # them once their measured size is known (one row per key), and the
     # inputs are read once for the whole job rather than once more for a count.
-    counts = _block_counts(left, right, keys, block_size, right_block_size)
     # A fixed partition count for the block pairs: AQE may not fold them into a
     # few tasks when the inputs are small but the pair work is not.
     n_parts = max(spark.sparkContext.defaultParallelism,
                   int(spark.conf.get("spark.sql.shuffle.partitions")))
+    counts = _block_counts(left, right, keys, block_size, max(block_size, left_block_max),
+                           right_block_size, n_parts)
 
     def hash_block(col: str, n: str):
         return F.pmod(F.xxhash64(F.col(col)), F.col(n)).cast("int")
@@ -324,7 +352,7 @@ def pair_blocks(left: DataFrame, right: DataFrame, keys: list[str], spec: PairSp
             ok = (lpos >= 0) & (rpos >= 0)
             excluded_pairs = (lpos[ok], rpos[ok])
         rows, cols, vals = select_pairs(lmat, rmat, left_ids, right_ids, spec, excluded_pairs,
-                                        lattr, rattr, tile)
+                                        lattr, rattr, tile, tile_rows)
         if left_codes is not None and len(rows):
             first_band = np.argmax(left_codes[rows] == right_codes[cols], axis=1)
             keep = first_band == int(lpdf["band"].iloc[0])

@@ -55,7 +55,7 @@ def test_top_k_matches_brute_force(spark, measure, block_size):
     spec = PairSpec(measure=measure, select="top_k", k=4)
     ldf, rdf = _frames(spark, left, right)
     got = pair_blocks(ldf, rdf, ["key"], spec, block_size=block_size, right_block_size=2 * block_size,
-                      tile=max(2, block_size // 2)).collect()
+                      tile=max(2, block_size // 2), left_block_max=4 * block_size, tile_rows=2).collect()
     got = sorted((r.key, r.left_id, r.right_id, round(r.score, 9), r.rank) for r in got)
     assert got == _brute(left, right, spec)
 
