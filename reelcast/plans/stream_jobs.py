@@ -75,3 +75,51 @@ def stream_ratings_ingest(spark: SparkSession, folder: str) -> DataFrame:
     _drain(*jobs.start_clean_ingest(_stream(spark, folder), tables.user_profiles(spark, folder),
                                     tables.movies(spark, folder), clean, quarantine))
     return jobs.read_clean(spark, clean)
+
+
+# Reference SQL: the final tables equal these batch statements over all rows.
+STREAM_ITEM_TOTALS_SQL = """
+SELECT item_id, sum(rating) AS rating_sum, count(rating) AS rating_count,
+       sum(rating) / count(rating) AS rating_avg
+FROM ratings GROUP BY item_id
+"""
+
+STREAM_LATEST_RATINGS_SQL = """
+SELECT user_id, item_id, rating, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts DESC, rating DESC) AS rn
+  FROM ratings WHERE rating IS NOT NULL AND ts IS NOT NULL)
+WHERE rn = 1
+"""
+
+STREAM_DAILY_COUNTS_SQL = """
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_rows,
+       count(DISTINCT user_id) AS n_users, avg(rating) AS avg_rating
+FROM ratings WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+STREAM_RMSE_MONITOR_SQL = """
+SELECT CAST(r.ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_scored,
+       sqrt(avg(power(r.rating - list_dot_product(u.features, i.features), 2))) AS rmse
+FROM ratings r
+JOIN user_factors u ON u.id = r.user_id AND u.model_tag = '20261201'
+JOIN item_factors i ON i.id = r.item_id AND i.model_tag = '20261201'
+WHERE r.rating IS NOT NULL AND r.ts IS NOT NULL GROUP BY 1
+"""
+
+WEEKLY_TRENDING_ITEMS_SQL = """
+WITH w AS (SELECT CAST(date_trunc('week', CAST(ts AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS week_start,
+                  item_id, count(*) AS n_rows
+           FROM ratings WHERE ts IS NOT NULL GROUP BY 1, 2),
+     r AS (SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY n_rows DESC, item_id) AS rank FROM w),
+     cat AS (SELECT item_id, any_value(title) AS title FROM movies GROUP BY item_id)
+SELECT r.week_start, CAST(r.rank AS INTEGER) AS rank, r.item_id, cat.title, r.n_rows
+FROM r LEFT JOIN cat USING (item_id) WHERE r.rank <= 10
+"""
+
+STREAM_RATINGS_INGEST_SQL = """
+SELECT DISTINCT r.user_id, r.item_id, r.rating, r.ts FROM ratings r
+WHERE r.rating IS NOT NULL AND r.ts IS NOT NULL AND r.rating BETWEEN 0.5 AND 5
+  AND floor(r.rating * 2) = r.rating * 2
+  AND r.user_id IN (SELECT user_id FROM user_profiles)
+  AND r.item_id IN (SELECT item_id FROM movies)
+"""
