@@ -15,8 +15,8 @@ from reelcast.sources import raw_text
 RATING_ROW = ["source", "line_no", "user_id", "item_id", "rating", "ts"]
 
 
-def _read(spark, path, parse, columns, strict):
-    parsed = parse(raw_text.read_lines(spark, path))
+def _read(spark, path, parse, columns, strict, encoding="UTF-8"):
+    parsed = parse(raw_text.read_lines(spark, path, encoding))
     return raw_text.select_good(parsed, columns, strict), raw_text.bad_lines(parsed)
 
 
@@ -32,10 +32,13 @@ def read_ratings_csv(spark: SparkSession, path: str, strict: bool = False) -> tu
 
 
 def read_items_pipe(spark: SparkSession, path: str, genre_indexes: list[int] | None = None,
-                    strict: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Pipe-separated catalogue: id, title, then 0/1 flags from the sixth field on."""
+                    strict: bool = False, encoding: str = "ISO-8859-1") -> tuple[DataFrame, DataFrame]:
+    """Pipe-separated catalogue: id, title, then 0/1 flags from the sixth field on.
+
+    The classic catalogue file is Latin-1, hence the default encoding.
+    """
     return _read(spark, path, lambda d: raw_text.parse_items_pipe(d, genre_indexes),
-                 ["source", "line_no", "item_id", "title", "flag_positions"], strict)
+                 ["source", "line_no", "item_id", "title", "flag_positions"], strict, encoding)
 
 
 def read_items_csv(spark: SparkSession, path: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:

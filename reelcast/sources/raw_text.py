@@ -212,16 +212,22 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "bad").select("source", "line_no", "line", "reason")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Text files as (source, line_no, line), with exact 1-based line numbers.
 
     Lines of one file split are contiguous in one task with consecutive
     generated ids; counting lines per (file, split) and summing the counts of
     earlier splits gives each line's number without moving lines between
     tasks.  Only the small per-split count table is shuffled.
+
+    The text reader keeps each line's bytes as read, so files in another
+    encoding (for example ISO-8859-1) are decoded from those bytes per line.
     """
+    value = F.col("value")
+    if encoding.replace("-", "").upper() != "UTF8":
+        value = F.decode(value.cast("binary"), encoding)
     raw = spark.read.text(path).select(
-        F.col("value").alias("line"), F.col("_metadata.file_path").alias("source"),
+        value.alias("line"), F.col("_metadata.file_path").alias("source"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"))
     blocks = raw.groupBy("source", "_block").agg(F.count(F.lit(1)).alias("_n"),

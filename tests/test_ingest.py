@@ -140,3 +140,15 @@ def test_file_readers_quarantine_bad_lines(spark):
     good, bad = files.read_ratings_csv(spark, tmp)
     assert sorted((r.user_id, r.item_id, r.rating) for r in good.collect()) == [(1, 2, 3.5), (4, 5, 2.0)]
     assert [(r.line_no, r.line) for r in bad.collect()] == [(3, "1,2")]
+
+
+def test_latin1_catalogue_file(spark):
+    from reelcast.sources import files
+    tmp = tempfile.mkdtemp(prefix="reelcast-test-")
+    # Made-up catalogue lines in Latin-1, one with a flag past the genre list.
+    text = "1|Café Olé (1995)|01-Jan-1995||http://example.invalid|0|1\n2|Bad|x||y|0|0|1\n"
+    with open(os.path.join(tmp, "u.item"), "wb") as fh:
+        fh.write(text.encode("latin-1"))
+    good, bad = files.read_items_pipe(spark, tmp, genre_indexes=[0, 1])
+    assert [(r.item_id, r.title, list(r.flag_positions)) for r in good.collect()] == [(1, "Café Olé (1995)", [1])]
+    assert [(r.line_no, r.reason) for r in bad.collect()] == [(2, "flag without a genre dictionary entry")]
