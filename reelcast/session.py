@@ -49,24 +49,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared folder named by ``spark.checkpoint.dir``.
+    """Return the shared checkpoint folder of the session.
 
-    The cluster names a shared folder for checkpoints; jobs write lineage cuts,
-    streaming state and intermediate tables below it.  Only a local session
-    without that setting gets a fresh private folder, so tests can run.
+    The cluster names a shared folder in ``spark.checkpoint.dir``; jobs write
+    lineage cuts, streaming state and intermediate tables below it.  Only a
+    local session without that setting gets a fresh private folder, so tests
+    can run.
     """
     sc = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if folder:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(folder)
         return folder.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="reelcast-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    sc.setCheckpointDir(folder)
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="reelcast-ckpt-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

@@ -24,16 +24,17 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    folder = tempfile.mkdtemp(prefix="reelcast-test-ckpt-")
     session = (SparkSession.builder.master("local[*]").appName("reelcast-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.checkpoint.dir", folder)
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        # No shared folder configured: a private one for this test run.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reelcast-test-ckpt-"))
     yield session
 
 
