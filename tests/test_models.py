@@ -55,3 +55,17 @@ def test_spark_ml_model_folder_is_readable(spark):
     fitted.save(target)
     back = models.load_model(spark, target)
     assert back.rank == 3 and back.users.count() == 12 and back.items.count() == 9
+
+
+def test_similarity_lines_round_trip_and_refuse_overwrite(spark):
+    from reelcast.plans import similarity_jobs
+    folder = folder_for("sf0.001")
+    root = tempfile.mkdtemp(prefix="reelcast-test-")
+    pairs = similarity_jobs.similar_items(spark, folder, out_root=root)
+    lines = spark.read.text(f"{root}/allSimilarity_20261201").collect()
+    assert len(lines) == pairs.count() > 0
+    first = lines[0].value.split(",")
+    assert len(first) == 3 and float(first[2]) >= 0.6
+    with pytest.raises(Exception):
+        similarity_jobs.similar_items(spark, folder, out_root=root)
+    similarity_jobs.similar_items(spark, folder, out_root=root, overwrite=True)
