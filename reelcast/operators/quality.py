@@ -16,17 +16,27 @@ def on_star_scale(rating) -> F.Column:
     return rating.between(0.5, 5.0) & (F.floor(rating * 2) == rating * 2)
 
 
-def rating_problems(ratings: DataFrame, profiles: DataFrame, catalog_ids: DataFrame) -> DataFrame:
+def rating_problems(ratings: DataFrame, profiles: DataFrame, catalog_ids: DataFrame,
+                    salt: int = 1) -> DataFrame:
     """Ratings with a ``reason`` column: null when the row is valid.
 
     ``profiles`` and ``catalog_ids`` only need user_id and item_id.  They are
     joined as one-row-per-key lookups; the optimiser picks broadcast or
-    sort-merge joins from their measured size, and AQE splits the partition of
-    a very popular movie.
+    sort-merge joins from their measured size, and in batch jobs AQE splits
+    the partition of a very popular movie or a very active user.  Streaming
+    joins get no such help, so ``salt > 1`` copies each lookup row that many
+    times and spreads every rating over the copies by a hash of the row.
     """
     users = profiles.select("user_id").distinct().withColumn("_user_ok", F.lit(True))
     items = catalog_ids.select("item_id").distinct().withColumn("_item_ok", F.lit(True))
-    joined = ratings.join(users, "user_id", "left").join(items, "item_id", "left")
+    user_keys, item_keys = ["user_id"], ["item_id"]
+    if salt > 1:
+        copies = F.explode(F.sequence(F.lit(0), F.lit(salt - 1)))
+        ratings = ratings.withColumn("_salt", F.pmod(F.xxhash64(*RATING_COLUMNS), F.lit(salt)).cast("int"))
+        users = users.select("*", copies.alias("_salt"))
+        items = items.select("*", copies.alias("_salt"))
+        user_keys, item_keys = ["user_id", "_salt"], ["item_id", "_salt"]
+    joined = ratings.join(users, user_keys, "left").join(items, item_keys, "left")
     reason = (F.when(F.col("rating").isNull(), "null rating")
               .when(F.col("ts").isNull(), "null ts")
               .when(~on_star_scale("rating"), "rating off scale")

@@ -213,13 +213,14 @@ def read_weekly_trending(spark: SparkSession, paths: StreamPaths, catalog: DataF
 
 def start_clean_ingest(stream: DataFrame, profiles: DataFrame, catalog_ids: DataFrame,
                        clean: StreamPaths, quarantine: StreamPaths, available_now: bool = True,
-                       processing_time: str | None = None) -> list[StreamingQuery]:
+                       processing_time: str | None = None, salt: int = 8) -> list[StreamingQuery]:
     """Two queries: valid rows, de-duplicated across all batches, and quarantined rows.
 
     De-duplication keeps every distinct valid row in state (no watermark), so
-    a repeat is dropped however late it arrives.
+    a repeat is dropped however late it arrives.  The profile and catalogue
+    lookups are salted ``salt`` ways against popular keys.
     """
-    checked = rating_problems(stream, profiles, catalog_ids)
+    checked = rating_problems(stream, profiles, catalog_ids, salt)
     valid = checked.where(F.col("reason").isNull()).select(*RATING_COLUMNS).dropDuplicates(RATING_COLUMNS)
     bad = checked.where(F.col("reason").isNotNull())
     queries = []
