@@ -156,23 +156,23 @@ RMSE_SCHEMA = "day date, n_scored bigint, sq_sum double"
 
 def start_rmse_monitor(stream: DataFrame, model: FactorModel, paths: StreamPaths,
                        late_tolerance: str = DEFAULT_LATE_TOLERANCE, available_now: bool = True,
-                       processing_time: str | None = None, item_salt: int = 8) -> StreamingQuery:
+                       processing_time: str | None = None, salt: int = 8) -> StreamingQuery:
     """Daily error of a model on the stream.
 
-    Streaming joins get no adaptive skew handling, and one movie may carry a
-    large share of the ratings.  The item side is therefore copied
-    ``item_salt`` times and each rating picks one copy by a hash of its user and
-    time, which spreads a popular movie's rows over that many join partitions
-    (deterministically, so a replayed batch joins the same way).
+    Streaming joins get no adaptive skew handling, and one movie (or one very
+    active user) may carry a large share of the ratings.  Both vector tables
+    are therefore copied ``salt`` times and each rating picks one copy by a
+    hash of the row, which spreads a popular key's rows over that many join
+    partitions (deterministically, so a replayed batch joins the same way).
     """
-    users = model.users.select(F.col("id").alias("user_id"), F.col("features").alias("_u"))
-    items = model.items.select(F.col("id").alias("item_id"), F.col("features").alias("_i"),
-                               F.explode(F.sequence(F.lit(0), F.lit(item_salt - 1))).alias("_salt"))
-    salt = F.pmod(F.xxhash64("user_id", "ts"), F.lit(item_salt)).cast("int")
+    copies = F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).alias("_salt")
+    users = model.users.select(F.col("id").alias("user_id"), F.col("features").alias("_u"), copies)
+    items = model.items.select(F.col("id").alias("item_id"), F.col("features").alias("_i"), copies)
+    row_salt = F.pmod(F.xxhash64("user_id", "item_id", "ts"), F.lit(salt)).cast("int")
     scored = (stream.where(F.col("rating").isNotNull() & F.col("ts").isNotNull())
               .withWatermark("ts", late_tolerance)
-              .withColumn("_salt", salt)
-              .join(users, "user_id").join(items, ["item_id", "_salt"])
+              .withColumn("_salt", row_salt)
+              .join(users, ["user_id", "_salt"]).join(items, ["item_id", "_salt"])
               .withColumn("_err", F.col("rating") - dot("_u", "_i", model.rank)))
     daily = (scored.groupBy(F.window("ts", "1 day").alias("w"))
              .agg(F.count(F.lit(1)).alias("n_scored"), F.sum(F.col("_err") * F.col("_err")).alias("sq_sum"))
