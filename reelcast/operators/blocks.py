@@ -5,17 +5,18 @@ every (left, right) pair that shares a key.  Emitting those pairs as rows
 would be quadratic in shuffle volume, so both sides are cut into blocks of a
 bounded number of vectors per key.  Each left block is sent to every right
 block of the same key (and the other way round), the two blocks meet in one
-``cogroup`` task, and NumPy scores the block pair as a dense matrix.  Only the
+``cogroup`` task, and NumPy scores the block pair tile by tile.  Only the
 selected pairs leave the task: each left row's best ``k`` or the pairs that
 pass a threshold.  A final window keeps the best ``k`` across right blocks.
 
 Costs: each left row is copied once per right block of its key and each right
-row once per left block, so the shuffle grows as n * sqrt(pairs) rather than
-with the number of pairs; no task holds more than two blocks.  A key that
+row once per left block, so the shuffle is n_left * n_right / right_block +
+n_right * n_left / left_block rows -- a small multiple of the inputs, never
+the number of pairs -- and no task holds more than two blocks.  A key that
 holds a third of all rows simply yields more blocks and more tasks.
 
-Inside a task one BLAS product scores the whole block pair; every pair whose
-score could reach the cut (within a proven rounding bound) is then rescored
+Inside a task one BLAS product scores each tile; every pair whose score
+could reach the cut (within a proven rounding bound) is then rescored
 term by term in index order -- the order of :mod:`reelcast.functions.vectors`
 -- so identical vectors give identical scores and ties fall to the lower id
 exactly as the column expressions would.
