@@ -30,3 +30,14 @@ def test_upsert_twice_changes_nothing(spark):
     assert once == direct
     assert [r for r in once if r[0] == 2] == [(2, 1, 5.0, t.replace(tzinfo=None))]
     assert cleaning.current_version(spark, table) == 3
+
+
+def test_split_tables_partition_all_rows(spark):
+    from tests.conftest import folder_for
+    folder = folder_for("sf0.001")
+    root = tempfile.mkdtemp(prefix="reelcast-test-")
+    split = cleaning.train_test_split(spark, folder, f"{root}/train", f"{root}/test")
+    n_train = spark.read.parquet(f"{root}/train").count()
+    n_test = spark.read.parquet(f"{root}/test").count()
+    assert n_train + n_test == split.count()
+    assert 0.6 < n_train / (n_train + n_test) < 0.8

@@ -152,3 +152,15 @@ def test_latin1_catalogue_file(spark):
     good, bad = files.read_items_pipe(spark, tmp, genre_indexes=[0, 1])
     assert [(r.item_id, r.title, list(r.flag_positions)) for r in good.collect()] == [(1, "Café Olé (1995)", [1])]
     assert [(r.line_no, r.reason) for r in bad.collect()] == [(2, "flag without a genre dictionary entry")]
+
+
+@pytest.mark.parametrize("job", ["ingest_users", "ingest_items_csv"])
+def test_strict_mode_fails_on_bad_lines(spark, lines, job):
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        getattr(ingest, job)(spark, "", lines=lines, strict=True).collect()
+
+
+def test_strict_items_pipe_fails_on_unknown_flag(spark, lines):
+    folder = _genres_folder(spark, tempfile.mkdtemp(prefix="reelcast-test-"))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        ingest.ingest_items_pipe(spark, folder, lines=lines, strict=True).collect()
