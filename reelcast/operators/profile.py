@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcast.functions.dates import utc_year
+from reelcast.functions.dates import utc_month_start, utc_year
 
 
 def rating_profile(ratings: DataFrame) -> DataFrame:
@@ -131,3 +131,11 @@ def approx_item_rating_median(ratings: DataFrame, accuracy: int = 10_000) -> Dat
     return (ratings.where(F.col("rating").isNotNull()).groupBy("item_id")
             .agg(F.count(F.lit(1)).alias("n_ratings"),
                  F.percentile_approx("rating", 0.5, accuracy).alias("median_approx")))
+
+
+def item_popularity_trend(ratings: DataFrame) -> DataFrame:
+    """Rows, distinct raters and mean rating per movie and UTC calendar month."""
+    return (ratings.where(F.col("ts").isNotNull())
+            .groupBy("item_id", utc_month_start("ts").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users"),
+                 F.avg("rating").alias("avg_rating")))

@@ -208,3 +208,15 @@ def liked_ratings(spark: SparkSession, folder: str, item_ids=(1,), min_rating: f
 LIKED_RATINGS_SQL = """
 SELECT user_id, item_id, rating, ts FROM ratings WHERE item_id IN (1) AND rating >= 5
 """
+
+
+def item_popularity_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Which movies rise or fade: volume, raters and mean rating per movie and month."""
+    return profile.item_popularity_trend(tables.ratings(spark, folder))
+
+
+ITEM_POPULARITY_TREND_SQL = """
+SELECT item_id, CAST(date_trunc('month', CAST(ts AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month,
+       count(*) AS n_rows, count(DISTINCT user_id) AS n_users, avg(rating) AS avg_rating
+FROM ratings WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
