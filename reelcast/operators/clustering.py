@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcast.functions.genres import decode_flags
+from reelcast.functions.text import GENRE_SEPARATOR, join_list
 from reelcast.functions.vectors import all_centre_distances, nearest_centre
 
 MAX_CENTRES = 1_000
@@ -47,7 +48,7 @@ def item_clusters(items: DataFrame, catalog: DataFrame, genre_names: dict[int, s
     joined = assign(items, centres).join(
         catalog.select(F.col("item_id").alias("id"), "title", "genre_flags"), "id")
     return joined.select(F.col("id").alias("item_id"), "title",
-                         F.array_join(decode_flags("genre_flags", genre_names), " ").alias("genres"),
+                         join_list(decode_flags("genre_flags", genre_names), GENRE_SEPARATOR).alias("genres"),
                          "cluster", "sq_dist")
 
 

@@ -64,6 +64,15 @@ def user_activity(ratings: DataFrame) -> DataFrame:
                  F.avg("rating").alias("avg_rating")))
 
 
+def preview(df: DataFrame, order: list, n: int = 20) -> DataFrame:
+    """The first n rows of any table in ``order``, numbered from 1 in ``rank``.
+
+    A single ordered limit (``TakeOrderedAndProject``): each task keeps its
+    own first n rows, so only n rows per task ever move.
+    """
+    return _ranked(df, order, n)
+
+
 def _ranked(df: DataFrame, order: list, n: int) -> DataFrame:
     """Keep the first n rows in ``order`` and number them from 1."""
     top = df.orderBy(*order).limit(n)

@@ -69,3 +69,13 @@ def test_uint_parsing_bounds(spark):
     got = df.select(uint64(F.col("x")).alias("u"), rating_number(F.col("x")).alias("r")).collect()
     assert [r.u for r in got] == [7, 2**63 - 1, None, None, None, None, None]
     assert [r.r for r in got] == [7.0, 9.223372036854776e18, 9.223372036854776e18, None, None, 4.5, None]
+
+
+def test_text_formatting(spark):
+    from reelcast.functions.text import join_fields, join_list
+    from reelcast.operators.recommend import titles_line
+    df = spark.createDataFrame([(1, ["A", None, "C, The"], 0.6000000000000001)],
+                               "user_id bigint, titles array<string>, s double")
+    row = df.select(join_list("titles", "|").alias("t"), join_fields("user_id", "s").alias("f")).first()
+    assert row.t == "A|C, The" and row.f == "1,0.6000000000000001"
+    assert titles_line(df).first().titles_line == "A|C, The"
