@@ -164,3 +164,19 @@ def test_strict_items_pipe_fails_on_unknown_flag(spark, lines):
     folder = _genres_folder(spark, tempfile.mkdtemp(prefix="reelcast-test-"))
     with pytest.raises((PySparkException, Py4JJavaError)):
         ingest.ingest_items_pipe(spark, folder, lines=lines, strict=True).collect()
+
+
+def test_read_lines_numbers_lines_across_file_splits(spark):
+    tmp = tempfile.mkdtemp(prefix="reelcast-test-")
+    lines_in = [f"line-{i:05d}" for i in range(1, 3001)]
+    with open(os.path.join(tmp, "big.txt"), "w") as fh:
+        fh.write("\n".join(lines_in) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = raw_text.read_lines(spark, tmp)
+        assert spark.read.text(tmp).rdd.getNumPartitions() > 1
+        got = sorted((r.line_no, r.line) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == [(i + 1, text) for i, text in enumerate(lines_in)]
