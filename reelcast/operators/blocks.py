@@ -273,10 +273,11 @@ def pair_blocks(left: DataFrame, right: DataFrame, keys: list[str], spec: PairSp
     # The per-key block counts stay a lazy part of the plan: AQE broadcasts
     # them once their measured size is known (one row per key), and the
     # inputs are read once for the whole job rather than once more for a count.
-    # A fixed partition count for the block pairs: AQE may not fold them into a
-    # few tasks when the inputs are small but the pair work is not.
-    n_parts = max(spark.sparkContext.defaultParallelism,
-                  int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # A fixed partition count for the block pairs, two per core: AQE may not
+    # fold them into a few tasks when the inputs are small but the pair work is
+    # not, and the count follows the cluster rather than a shuffle setting
+    # tuned for other stages.
+    n_parts = 2 * spark.sparkContext.defaultParallelism
     counts = _block_counts(left, right, keys, block_size, max(block_size, left_block_max),
                            right_block_size, n_parts)
 
