@@ -56,24 +56,29 @@ WHERE rn = 1
 def upsert_latest_ratings(spark: SparkSession, updates: DataFrame, table: str) -> DataFrame:
     """Merge rating rows into a latest-rating table stored in versions under ``table``.
 
-    Each merge writes ``table/version=<n+1>`` from version n plus the updates
-    and commits it with a ``_SUCCESS`` marker, so a failed write never damages
-    the current version (a retry rewrites the unfinished one), and merging the
-    same rows twice gives the same table.
+    Each merge reads the newest committed version (one with a ``_SUCCESS``
+    marker), adds the updates and writes them as a new version folder after
+    every existing one, so a failed write never damages the current version,
+    nothing is overwritten, and merging the same rows twice gives the same
+    table.
     """
     version = current_version(spark, table)
     current = spark.read.parquet(f"{table}/version={version}") if version else None
     merged = quality.latest_ratings(updates) if current is None else quality.merge_latest(current, updates)
-    target = f"{table}/version={version + 1}"
-    merged.write.mode("overwrite").parquet(target)
+    target = f"{table}/version={max(_versions(spark, table), default=0) + 1}"
+    merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
+def _versions(spark: SparkSession, table: str) -> list[int]:
+    return [int(name.split("=", 1)[1]) for name in list_subfolders(spark, table)
+            if name.startswith("version=") and name.split("=", 1)[1].isdigit()]
+
+
 def current_version(spark: SparkSession, table: str) -> int:
     """The newest committed version of a versioned table (0 when there is none)."""
-    versions = [int(name.split("=", 1)[1]) for name in list_subfolders(spark, table)
-                if name.startswith("version=")]
-    committed = [v for v in versions if path_exists(spark, f"{table}/version={v}/_SUCCESS")]
+    committed = [v for v in _versions(spark, table)
+                 if path_exists(spark, f"{table}/version={v}/_SUCCESS")]
     return max(committed, default=0)
 
 
