@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelcast.functions.dates import utc_date
 from reelcast.functions.vectors import dot
 from reelcast.operators.quality import RATING_COLUMNS, rating_problems
-from reelcast.session import path_exists
+from reelcast.session import list_subfolders, path_exists
 from reelcast.sources.models import FactorModel
 
 RATINGS_SCHEMA = "user_id bigint, item_id bigint, rating double, ts timestamp"
@@ -76,19 +76,72 @@ def _start(df: DataFrame, paths: StreamPaths, available_now: bool,
     return writer.start()
 
 
+def _batch_ids(spark: SparkSession, out: str) -> list[int]:
+    return [int(name.split("=", 1)[1]) for name in list_subfolders(spark, out)
+            if name.startswith("batch_id=") and name.split("=", 1)[1].isdigit()]
+
+
+def _snapshot_root(out: str) -> str:
+    return out.rstrip("/") + "_snapshots"
+
+
+def _newest_snapshot(spark: SparkSession, out: str) -> int | None:
+    root = _snapshot_root(out)
+    done = [int(name.split("=", 1)[1]) for name in list_subfolders(spark, root)
+            if name.startswith("upto=") and path_exists(spark, f"{root}/{name}/_SUCCESS")]
+    return max(done) if done else None
+
+
+def _log_from(spark: SparkSession, out: str, schema: str | None, upto: int | None = None) -> DataFrame:
+    """Log rows (with batch_id) after the newest snapshot, plus that snapshot's rows."""
+    reader = spark.read.schema(schema + ", batch_id bigint") if schema else spark.read
+    log = reader.parquet(out)
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
+    snapshot = _newest_snapshot(spark, out)
+    if snapshot is not None and (upto is None or snapshot <= upto):
+        snap = spark.read.parquet(f"{_snapshot_root(out)}/upto={snapshot}")
+        log = (log.where(F.col("batch_id") > snapshot)
+               .unionByName(snap.withColumn("batch_id", F.lit(snapshot).cast("bigint"))))
+    return log
+
+
+def _newest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
 def read_upserts(spark: SparkSession, out: str, keys: list[str], schema: str | None = None) -> DataFrame:
-    """The current table of an upsert log: the newest row per key."""
+    """The current table of an upsert log: the newest row per key.
+
+    When a snapshot exists (see :func:`snapshot_upserts`), only the snapshot
+    and the batch folders after it are read; the batch filter prunes the
+    older folders at listing time.
+    """
     if not path_exists(spark, out):
         if schema is None:
             raise FileNotFoundError(out)
         # No batch has produced output yet: the table is empty.
-        log = spark.createDataFrame([], schema + ", batch_id bigint")
-    else:
-        reader = spark.read.schema(schema + ", batch_id bigint") if schema else spark.read
-        log = reader.parquet(out)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+        return _newest_rows(spark.createDataFrame([], schema + ", batch_id bigint"), keys)
+    return _newest_rows(_log_from(spark, out, schema), keys)
+
+
+def snapshot_upserts(spark: SparkSession, out: str, keys: list[str], schema: str) -> int | None:
+    """Compact an upsert log: write its current table as ``<out>_snapshots/upto=<n>``.
+
+    ``n`` is the newest batch folder present; later reads start from the
+    snapshot and only the batches after it.  Nothing is deleted: older batch
+    folders stay until their owner removes them.  Returns ``n`` (None when
+    the log is empty or already compacted up to its newest batch).
+    """
+    batches = _batch_ids(spark, out)
+    if not batches or _newest_snapshot(spark, out) == max(batches):
+        return None
+    upto = max(batches)
+    current = _newest_rows(_log_from(spark, out, schema, upto), keys)
+    current.write.mode("errorifexists").parquet(f"{_snapshot_root(out)}/upto={upto}")
+    return upto
 
 
 # -- running totals per movie -------------------------------------------------

@@ -103,3 +103,19 @@ def test_empty_stream_gives_empty_tables(spark):
     stream = jobs.rating_stream(spark, folder).where("user_id < 0")
     jobs.start_item_totals(stream, paths).awaitTermination()
     assert jobs.read_item_totals(spark, paths).count() == 0
+
+
+def test_snapshot_compaction_keeps_the_table(spark, source):
+    paths = _paths()
+    jobs.start_item_totals(jobs.rating_stream(spark, source), paths).awaitTermination()
+    assert jobs.snapshot_upserts(spark, paths.out, ["item_id"], jobs.ITEM_TOTALS_SCHEMA) is not None
+    _write(source, "part-2.parquet", BATCH_2)
+    jobs.start_item_totals(jobs.rating_stream(spark, source), paths).awaitTermination()
+    got = normalise([tuple(r) for r in jobs.read_item_totals(spark, paths)
+                     .select("item_id", "rating_sum", "rating_count", "rating_avg").collect()])
+    want = normalise([tuple(r) for r in profile.item_rating_totals(_batch_df(spark, BATCH_1 + BATCH_2)).collect()])
+    assert got == want
+    jobs.snapshot_upserts(spark, paths.out, ["item_id"], jobs.ITEM_TOTALS_SCHEMA)
+    again = normalise([tuple(r) for r in jobs.read_item_totals(spark, paths)
+                       .select("item_id", "rating_sum", "rating_count", "rating_avg").collect()])
+    assert again == want
