@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,32 +32,59 @@ _CACHED_WORDS = 1 << 20
 Piece = tuple[tuple, int, np.ndarray]  # the document's own values, start, token ids
 
 
-@functools.cache
-def word_tokenizer(path: str):
-    """A function from a text to its token ids, for tokenizers that never join words.
+class WordIds(dict):
+    """Packed token ids of words, each encoded when it is first met.
 
-    Token ids of such a vocabulary do not depend on the words around, so each
-    different word is encoded once per worker and then looked up.
+    Words of letters with at most one punctuation mark behind them skip the
+    encoder's normalizing and splitting, which would leave them as they are.
     """
-    from tokenizers import Tokenizer
 
-    encoder = Tokenizer.from_file(path)
-    known: dict[str, tuple[int, ...]] = {}
+    _PLAIN = re.compile("([a-zA-ZÀ-ÖØ-öø-ÿ]+)([,.!?;:]?)")
+    # Byte-level vocabularies write the bytes that don't print as letters from 256 on.
+    _HIDDEN = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+
+    def __init__(self, path: str):
+        super().__init__()
+        from tokenizers import Tokenizer
+
+        self._encoder = Tokenizer.from_file(path)
+        self._model = self._encoder.model
+
+    def __missing__(self, word: str) -> bytes:
+        plain = self._PLAIN.fullmatch(word)
+        if plain is None:
+            ids = self._encoder.encode(word, add_special_tokens=False).ids
+        elif plain[2]:
+            return self._keep(word, self[plain[1]] + self._ids(plain[2]))
+        elif (lower := word.lower()) != word:
+            return self._keep(word, self[lower])
+        else:
+            return self._keep(word, self._ids(word.encode().decode("latin-1").translate(self._HIDDEN)))
+        return self._keep(word, np.array(ids, dtype="<u4").tobytes())
+
+    def _ids(self, token: str) -> bytes:
+        return b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(token)])
+
+    def _keep(self, word: str, ids: bytes) -> bytes:
+        if len(self) >= _CACHED_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
+
+
+@functools.cache
+def word_tokenizer(path: str) -> Callable[[str | None], np.ndarray]:
+    """A function from a text to its token ids, for byte-level vocabularies of single words.
+
+    Their tokens never span white space, so the ids of a text are those of its
+    words, and each different word is encoded once per worker.
+    """
+    ids_of = WordIds(path).__getitem__
+    end = END_OF_DOCUMENT.to_bytes(4, "little")
 
     def encode(text: str | None) -> np.ndarray:
         words = (text or "").replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) + len(new) > _CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, (tuple(e.ids) for e in
-                                   encoder.encode_batch(new, add_special_tokens=False))))
-        ids: list[int] = []
-        for word in words:
-            ids += known[word]
-        ids.append(END_OF_DOCUMENT)
-        return np.array(ids, dtype="<u4")
+        return np.frombuffer(b"".join(map(ids_of, words)) + end, dtype="<u4")
 
     return encode
 
