@@ -41,11 +41,12 @@ def _hang_larger(edges: DataFrame) -> DataFrame:
     """Link each larger neighbour of a node to the smallest of the node and its neighbours."""
     both = edges.union(edges.select("b", "a"))
     low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    low = written(low, "lowest-neighbours")  # so that Spark can split the links of a hub in the join
     return _tidy(both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")))
 
 
 def _hang_smaller(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of these."""
-    low = edges.groupBy("a").agg(F.min("b").alias("low"))
+    low = written(edges.groupBy("a").agg(F.min("b").alias("low")), "lowest-neighbours")
     return (edges.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
             .union(low.select("a", "low")))

@@ -101,7 +101,9 @@ def links(prints: DataFrame) -> DataFrame:
     fingerprints that share a neighbour are linked through its smallest member.
     """
     cells = prints.select("print", F.explode(_grid_points(F.col("print"))).alias("point"))
-    near = cells.join(_shared(cells).select("point"), "point", "left_semi").select("print").distinct()
+    # Written first, so that Spark can split a crowded point in the join.
+    crowded = written(_shared(cells).select("point"), "crowded-points")
+    near = cells.join(crowded, "point", "left_semi").select("print").distinct()
     near = written(near, "near-fingerprints")
     balls = near.select("print", F.explode(_one_bit_away(F.col("print"))).alias("point"))
     return (balls.join(_shared(balls), "point").where("print != low")
@@ -127,6 +129,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     named = (labelled.select("print", "first", label.alias("component"))
              .join(smallest, "component", "left")
              .select("print", F.coalesce("group", "first").alias("group")))
+    named = written(named, "fingerprint-groups")  # one print may have a third of all rows
     return prints.join(named, "print").select("key", "print", "group")
 
 
