@@ -1,7 +1,7 @@
 """SimHash near-duplicates by segment bit counts.
 
-A fingerprint is cut into 16 segments of four bits, and the number of set bits
-of each segment gives a point on a 16-dimensional grid.  Flipping one bit moves
+A fingerprint is cut into 32 segments of two bits, and the number of set bits
+of each segment gives a point on a 32-dimensional grid.  Flipping one bit moves
 the point by one step, so the Manhattan distance of two points never exceeds
 the number of differing bits.  Points at most two steps apart have a grid point
 at most one step from both; joining on those finds every candidate.  Candidates
@@ -27,7 +27,8 @@ from reelcast.llm.shared import raw_bytes, written
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
-_SEGMENTS = 16
+#: Longer segments would let chance candidates outgrow a corpus of many millions.
+_SEGMENTS = 32
 _CHUNK = 1 << 16
 
 
@@ -70,14 +71,14 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def _grid_points(value: Column) -> Column:
-    """The point of a fingerprint, three bits per segment, and all points one step away."""
-    counts = [F.bit_count(F.shiftrightunsigned(value, 4 * i).bitwiseAND(F.lit(15))).cast("long")
+    """The point of a fingerprint, one base-3 digit per segment, and all points one step away."""
+    counts = [F.bit_count(F.shiftrightunsigned(value, 2 * i).bitwiseAND(F.lit(3))).cast("long")
               for i in range(_SEGMENTS)]
-    point = sum((F.shiftleft(c, 3 * i) for i, c in enumerate(counts[1:], 1)), counts[0])
+    point = sum((c * F.lit(3 ** i) for i, c in enumerate(counts[1:], 1)), counts[0])
     steps = [F.lit(0).cast("long")]
     for i, count in enumerate(counts):
-        step = F.lit(1 << 3 * i).cast("long")
-        steps += [F.when(count < 4, step), F.when(count > 0, -step)]
+        step = F.lit(3 ** i).cast("long")
+        steps += [F.when(count < 2, step), F.when(count > 0, -step)]
     return F.transform(F.filter(F.array(*steps), lambda s: s.isNotNull()), lambda s: s + point)
 
 
@@ -100,7 +101,9 @@ def links(prints: DataFrame) -> DataFrame:
     ``prints`` holds distinct values of ``print``.  Every link is a true one;
     fingerprints that share a neighbour are linked through its smallest member.
     """
-    cells = prints.select("print", F.explode(_grid_points(F.col("print"))).alias("point"))
+    # Each print makes about fifty rows, so even a small table is spread over many tasks.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = prints.repartition(tasks, "print").select("print", F.explode(_grid_points(F.col("print"))).alias("point"))
     # Written first, so that Spark can split a crowded point in the join.
     crowded = written(_shared(cells).select("point"), "crowded-points")
     near = cells.join(crowded, "point", "left_semi").select("print").distinct()
