@@ -14,7 +14,7 @@ MAX_GENRES = 10_000
 
 
 def genre_dictionary(genres_df: DataFrame) -> dict[int, str]:
-    """Read the genre dictionary (genre_idlambda x: genre), refusing oversized input."""
+    """Read the genre dictionary (name by index), refusing oversized input."""
     rows = genres_df.select("genre_idx", "genre").limit(MAX_GENRES + 1).collect()
     if len(rows) > MAX_GENRES:
         raise ValueError(f"genre dictionary has more than {MAX_GENRES} rows")

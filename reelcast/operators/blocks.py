@@ -54,7 +54,8 @@ TILE = 8192
 class PairSpec:
     """What to compute for each block pair.
 
-    measure:   'dot', 'cosine' or 'sq_dist'.
+    measure:   'dot', 'cosine', 'sq_dist', or 'cosine_squared' for vectors of whole
+               numbers from 0 on, whose equal similarities then compare equal.
     select:    'top_k' (best k per left id), 'threshold' (score >= threshold)
                or 'all' (every pair; no vectors needed).
     k:         number kept per left id for 'top_k'.
@@ -107,6 +108,9 @@ def exact_scores(left: np.ndarray, right: np.ndarray, rows: np.ndarray, cols: np
         return out
     for j in range(a.shape[1]):
         out += a[:, j] * b[:, j]
+    if measure == "cosine_squared":
+        # Sums of whole numbers are exact, so the first quotient is the same for equal ratios.
+        return out * out / (b * b).sum(axis=1) / (a * a).sum(axis=1)
     if measure == "cosine":
         out = out / (lnorm[rows] * rnorm[cols])
     return out
@@ -127,6 +131,9 @@ def fast_scores(left: np.ndarray, right: np.ndarray, measure: str, lnorm, rnorm
     rmax = float(rnorm.max()) if len(rnorm) else 0.0
     if measure == "dot":
         return prod, scale * (1.0 + lnorm * rmax)
+    if measure == "cosine_squared":
+        cosine = prod / (lnorm[:, None] * rnorm[None, :])
+        return cosine * cosine, np.full(len(lnorm), 4 * scale)
     if measure == "cosine":
         return prod / (lnorm[:, None] * rnorm[None, :]), np.full(len(lnorm), scale)
     lsq, rsq = lnorm * lnorm, rnorm * rnorm
@@ -269,6 +276,10 @@ def pair_blocks(left: DataFrame, right: DataFrame, keys: list[str], spec: PairSp
                           keep_all_ranks, right_block_size, tile, left_block_max, tile_rows)
         return out.drop("_pair_key")
 
+    if spec.select != "top_k":
+        # Every pair of two blocks may be returned, so a block pair is one tile at most.
+        right_block_size = min(right_block_size, tile)
+        left_block_max = block_size = min(block_size, tile_rows)
     spark = left.sparkSession
     # The per-key block counts stay a lazy part of the plan: AQE broadcasts
     # them once their measured size is known (one row per key), and the

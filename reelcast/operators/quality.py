@@ -48,7 +48,11 @@ def rating_problems(ratings: DataFrame, profiles: DataFrame, catalog_ids: DataFr
 def clean_ratings(ratings: DataFrame, profiles: DataFrame, catalog_ids: DataFrame
                   ) -> tuple[DataFrame, DataFrame]:
     """(valid distinct rows, quarantined rows with a reason)."""
-    checked = rating_problems(ratings, profiles, catalog_ids)
+    return split_checked(rating_problems(ratings, profiles, catalog_ids))
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid distinct rows, and the rows with a problem, of checked ratings."""
     valid = checked.where(F.col("reason").isNull()).select(*RATING_COLUMNS).distinct()
     quarantine = checked.where(F.col("reason").isNotNull())
     return valid, quarantine

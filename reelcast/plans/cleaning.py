@@ -9,6 +9,10 @@ from reelcast.sources import tables
 from reelcast.session import list_subfolders, path_exists, run_folder
 
 
+#: Copies of each profile and catalogue row, over which the ratings of a popular movie spread.
+LOOKUP_COPIES = 16
+
+
 def clean_ratings(spark: SparkSession, folder: str, clean_path: str | None = None,
                   quarantine_path: str | None = None, overwrite: bool = False) -> DataFrame:
     """Valid distinct rating rows, written as a table; invalid rows go to a quarantine table.
@@ -16,11 +20,13 @@ def clean_ratings(spark: SparkSession, folder: str, clean_path: str | None = Non
     Without paths both tables go to a new folder below the checkpoint root.
     The clean table is returned as read back.
     """
-    valid, quarantine = quality.clean_ratings(tables.ratings(spark, folder),
-                                              tables.user_profiles(spark, folder),
-                                              tables.movies(spark, folder))
+    base = run_folder(spark, "clean-ratings")
+    checked = quality.rating_problems(tables.ratings(spark, folder), tables.user_profiles(spark, folder),
+                                      tables.movies(spark, folder), salt=LOOKUP_COPIES)
+    # Written once: valid and rejected rows both come from it without joining again.
+    checked.write.parquet(f"{base}/checked")
+    valid, quarantine = quality.split_checked(spark.read.parquet(f"{base}/checked"))
     if not (clean_path and quarantine_path):
-        base = run_folder(spark, "clean-ratings")
         clean_path, quarantine_path = f"{base}/clean", f"{base}/quarantine"
     quality.write_clean_ratings(valid, quarantine, clean_path, quarantine_path, overwrite)
     return spark.read.parquet(clean_path)
@@ -98,3 +104,8 @@ SELECT user_id, item_id, rating, ts,
 FROM ratings
 """
 
+
+def train_test_split_random(spark: SparkSession, folder: str, seed: int = quality.SPLIT_SEED,
+                            fraction: float = quality.TRAIN_FRACTION) -> DataFrame:
+    """All ratings with is_train drawn for each row by itself."""
+    return quality.train_test_split(tables.ratings(spark, folder), seed, fraction, method="random")

@@ -72,12 +72,7 @@ def ingest_genres(spark: SparkSession, folder: str, lines: DataFrame | None = No
     """The genre dictionary file to (genre_idx, genre); any bad line or clash fails the job."""
     lines = lines if lines is not None else tables.raw_lines(spark, folder)
     parsed = raw_text.parse_genres(lines.where(ends_with("/u.genre")))
-    good = raw_text.select_good(parsed, ["genre_idx", "genre"], strict=True).distinct()
-    clash = F.concat(F.lit("genre index "), F.col("genre_idx").cast("string"),
-                     F.lit(" has more than one name"))
-    names = good.groupBy("genre_idx").agg(F.count(F.lit(1)).alias("_names"), F.min("genre").alias("genre"))
-    return names.select("genre_idx", F.when(F.col("_names") > 1, F.raise_error(clash))
-                        .otherwise(F.col("genre")).alias("genre"))
+    return raw_text.one_name_each(raw_text.select_good(parsed, ["genre_idx", "genre"], strict=True))
 
 
 def ingest_items_pipe(spark: SparkSession, folder: str, strict: bool = False,

@@ -31,7 +31,8 @@ def _drain(*queries) -> None:
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.rating_stream(spark, folder, file_glob="ratings.parquet")
+    # As a pattern, the path covers a single file and a folder of part files alike.
+    return jobs.rating_stream(spark, f"{folder.rstrip('/')}/ratings.parque[t]")
 
 
 def stream_item_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,9 +47,9 @@ def read_items_csv(spark: SparkSession, path: str, strict: bool = False) -> tupl
 
 
 def read_genres(spark: SparkSession, path: str) -> DataFrame:
-    """The genre dictionary (name|index); a bad line fails the job."""
+    """The genre dictionary (name|index); a bad line or clash fails the job."""
     good, _ = _read(spark, path, raw_text.parse_genres, ["genre_idx", "genre"], True)
-    return good.distinct()
+    return raw_text.one_name_each(good)
 
 
 def read_users(spark: SparkSession, path: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:

@@ -24,11 +24,12 @@ CATALOG_FLAG_COUNT = 19
 # First instant of year 10000, in epoch seconds.
 YEAR_10000 = 253402300800
 
-UINT = r"^[0-9]+$"
-DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
-# One CSV field: double-quoted with "" for a quote, or unquoted without commas.
-_CSV_FIELD = r'(?:"((?:[^"]|"")*)"|([^",][^,]*)?)'
-CSV_THREE_FIELDS = "^" + ",".join([_CSV_FIELD] * 3) + "$"
+UINT = r"^[0-9]+\z"
+DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
+# One CSV field: double-quoted with "" for a quote, or unquoted without commas.  The
+# possessive repeats never go back, so long titles do not fill the stack.
+_CSV_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",][^,]*+)?+)'
+CSV_THREE_FIELDS = "^" + ",".join([_CSV_FIELD] * 3) + r"\z"
 
 LINE_COLUMNS = ["source", "line_no", "line"]
 
@@ -238,3 +239,14 @@ def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataF
     return (raw.join(offsets.select("source", "_block", "_offset", "_first"), ["source", "_block"])
             .select("source", (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
                     "line"))
+
+
+def one_name_each(genres: DataFrame) -> DataFrame:
+    """Distinct (genre_idx, genre) rows; an index with two names fails the job.
+
+    The check is a filter, so it also runs when no column of the result is read.
+    """
+    clash = F.concat(F.lit("genre index "), F.col("genre_idx").cast("string"), F.lit(" has more than one name"))
+    names = genres.groupBy("genre_idx").agg(F.min("genre").alias("genre"), F.max("genre").alias("_last"))
+    single = F.when(F.col("genre") != F.col("_last"), F.raise_error(clash).cast("boolean")).otherwise(F.lit(True))
+    return names.where(single).select("genre_idx", "genre")

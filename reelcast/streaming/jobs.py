@@ -12,10 +12,9 @@ current table is the newest row per key (:func:`read_upserts`).  The clean
 ingest job appends to a Parquet file sink, which commits each batch exactly
 once through its own metadata log.
 
-Event-time jobs carry a watermark ``late_tolerance`` behind the newest event
-seen (150 days by default, more than the 120 days rows may lag), so state
-for long-closed days and weeks is dropped while late rows still count in
-their own day or week.
+Event-time jobs count a row in its own day or week however late it arrives, and
+keep one state row per day or week and key for that.  Where that is too much, a
+``late_tolerance`` drops the state of long-closed periods along with later rows.
 """
 
 from __future__ import annotations
@@ -33,7 +32,6 @@ from reelcast.session import list_subfolders, path_exists
 from reelcast.sources.models import FactorModel
 
 RATINGS_SCHEMA = "user_id bigint, item_id bigint, rating double, ts timestamp"
-DEFAULT_LATE_TOLERANCE = "150 days"
 
 
 @dataclass
@@ -59,6 +57,12 @@ def rating_stream(spark: SparkSession, folder: str, file_glob: str | None = None
     return reader.parquet(folder)
 
 
+def _timed(stream: DataFrame, late_tolerance: str | None) -> DataFrame:
+    """Rows with an event time, under a watermark only if a tolerance is given."""
+    timed = stream.where(F.col("ts").isNotNull())
+    return timed.withWatermark("ts", late_tolerance) if late_tolerance else timed
+
+
 def _upsert_writer(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
@@ -166,10 +170,10 @@ def read_item_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 DAILY_SCHEMA = "day date, user_id bigint, n_rows bigint, rating_sum double, rating_count bigint"
 
 
-def start_daily_counts(stream: DataFrame, paths: StreamPaths, late_tolerance: str = DEFAULT_LATE_TOLERANCE,
+def start_daily_counts(stream: DataFrame, paths: StreamPaths, late_tolerance: str | None = None,
                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Per (day, user) partial counts; a day's figures are their sums."""
-    timed = stream.where(F.col("ts").isNotNull()).withWatermark("ts", late_tolerance)
+    timed = _timed(stream, late_tolerance)
     per_user_day = (timed.groupBy(F.window("ts", "1 day").alias("w"), "user_id")
                     .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("rating").alias("rating_sum"),
                          F.count("rating").alias("rating_count"))
@@ -208,7 +212,7 @@ RMSE_SCHEMA = "day date, n_scored bigint, sq_sum double"
 
 
 def start_rmse_monitor(stream: DataFrame, model: FactorModel, paths: StreamPaths,
-                       late_tolerance: str = DEFAULT_LATE_TOLERANCE, available_now: bool = True,
+                       late_tolerance: str | None = None, available_now: bool = True,
                        processing_time: str | None = None, salt: int = 8) -> StreamingQuery:
     """Daily error of a model on the stream.
 
@@ -222,8 +226,7 @@ def start_rmse_monitor(stream: DataFrame, model: FactorModel, paths: StreamPaths
     users = model.users.select(F.col("id").alias("user_id"), F.col("features").alias("_u"), copies)
     items = model.items.select(F.col("id").alias("item_id"), F.col("features").alias("_i"), copies)
     row_salt = F.pmod(F.xxhash64("user_id", "item_id", "ts"), F.lit(salt)).cast("int")
-    scored = (stream.where(F.col("rating").isNotNull() & F.col("ts").isNotNull())
-              .withWatermark("ts", late_tolerance)
+    scored = (_timed(stream.where(F.col("rating").isNotNull()), late_tolerance)
               .withColumn("_salt", row_salt)
               .join(users, ["user_id", "_salt"]).join(items, ["item_id", "_salt"])
               .withColumn("_err", F.col("rating") - dot("_u", "_i", model.rank)))
@@ -245,9 +248,9 @@ WEEKLY_SCHEMA = "week_start date, item_id bigint, n_rows bigint"
 MONDAY_OFFSET = "4 days"
 
 
-def start_weekly_counts(stream: DataFrame, paths: StreamPaths, late_tolerance: str = DEFAULT_LATE_TOLERANCE,
+def start_weekly_counts(stream: DataFrame, paths: StreamPaths, late_tolerance: str | None = None,
                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    timed = stream.where(F.col("ts").isNotNull()).withWatermark("ts", late_tolerance)
+    timed = _timed(stream, late_tolerance)
     weekly = (timed.groupBy(F.window("ts", "7 days", "7 days", MONDAY_OFFSET).alias("w"), "item_id")
               .agg(F.count(F.lit(1)).alias("n_rows"))
               .select(utc_date(F.col("w.start")).alias("week_start"), "item_id", "n_rows"))
