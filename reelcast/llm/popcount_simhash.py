@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.llm.components import connected_components
-from reelcast.llm.shared import raw_bytes, written
+from reelcast.llm.shared import bind, raw_bytes, written
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -79,7 +79,7 @@ def _grid_points(value: Column) -> Column:
     for i, count in enumerate(counts):
         step = F.lit(3 ** i).cast("long")
         steps += [F.when(count < 2, step), F.when(count > 0, -step)]
-    return F.transform(F.filter(F.array(*steps), lambda s: s.isNotNull()), lambda s: s + point)
+    return bind(point, lambda own: F.transform(F.filter(F.array(*steps), lambda s: s.isNotNull()), lambda s: s + own))
 
 
 def _one_bit_away(value: Column) -> Column:
@@ -103,7 +103,7 @@ def links(prints: DataFrame) -> DataFrame:
     """
     # Each print makes about fifty rows, so even a small table is spread over many tasks.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = prints.repartition(tasks, "print").select("print", F.explode(_grid_points(F.col("print"))).alias("point"))
+    cells = prints.repartition(tasks).select("print", F.explode(_grid_points(F.col("print"))).alias("point"))
     # Written first, so that Spark can split a crowded point in the join.
     crowded = written(_shared(cells).select("point"), "crowded-points")
     near = cells.join(crowded, "point", "left_semi").select("print").distinct()

@@ -145,6 +145,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     found = written(narrow.mapInArrow(suspects, suspect_schema), "suspect-lines")
     shared = (found.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.max("key").alias("keeper"))
               .where(F.col("n") >= min_documents).select("line", "keeper"))
+    shared = written(shared, "shared-lines")  # so that Spark can split a very common line in the join
     drops = (found.join(shared, "line").where("key != keeper")
              .groupBy("key").agg(F.collect_set("line").alias("lines"))
              .select(F.col("key").alias("drop_key"), "lines"))
