@@ -30,6 +30,8 @@ FURNITURE_MARKS = frozenset(
     "contentinfo cookie cookies discussion disqus footer gdpr login masthead menu modal nav navbar navigation newsletter "
     "notice notices notification pagination popup promo promoted related replies respond search share sharing sidebar "
     "signup social sponsor sponsored subscribe subscription toolbar widget".split())
+#: Marks that hold even for an element with an article in it: readers' comments often are articles.
+COMMENT_MARKS = frozenset("comment comments discussion disqus related replies respond".split())
 _PIECES = re.compile(r"[^a-z0-9]+")
 _NEGATED = re.compile(r"\b(?:has|no|with|without)-\S*")
 #: Elements that hold the prose of an article; recurring prose is quoted, not template.
@@ -48,10 +50,10 @@ def is_furniture(element: Element, in_article: bool) -> bool:
         return True
     if not element.marks or element.tag in ("html", "body", "main"):
         return False
-    marks = _NEGATED.sub(" ", element.marks)
-    if FURNITURE_MARKS.isdisjoint(_PIECES.split(marks)):
+    marks = _PIECES.split(_NEGATED.sub(" ", element.marks))
+    if FURNITURE_MARKS.isdisjoint(marks):
         return False
-    return not any(e.tag in ("article", "main") for e in element.elements() if e is not element)
+    return in_article or not COMMENT_MARKS.isdisjoint(marks) or not any(e.tag in ("article", "main") for e in element.elements() if e is not element)
 
 
 def subtree_hashes(root: Element) -> tuple[dict[int, int], str]:
@@ -77,12 +79,15 @@ def subtree_hashes(root: Element) -> tuple[dict[int, int], str]:
 
 def removable(root: Element) -> Iterator[Element]:
     """Elements that may turn out to be templates: all but the article and its prose."""
+    prose: set[int] = set()  # elements that are or hold prose; children come before their parents
+    for element in reversed(list(root.elements())):
+        if element.tag in PROSE or any(id(c) in prose for c in element.children):
+            prose.add(id(element))
     waiting = [(root, False)]
     while waiting:
         element, inside = waiting.pop()
         own = element.tag in ("article", "main")
-        if element.tag != "html" and element.tag != "body" and not own and not (
-                inside and any(e.tag in PROSE for e in element.elements())):
+        if element.tag not in ("html", "body") and not own and not (inside and id(element) in prose):
             yield element
         waiting += [(c, inside or own) for c in element.children if isinstance(c, Element)]
 
