@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.llm.html_tree import BLOCK, RAW, Element, parse
+from reelcast.llm.shared import written
 
 #: A template occurs on at least so many pages of a host, and on this share of them.
 MIN_PAGES = 5
@@ -178,7 +179,9 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str
     """
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"),
                         host_of(F.col(url)).alias("host"))
-    joined = rows.join(templates(rows), "host", "left").select("key", "url", "host", "html", "templates")
+    # Written first, so that Spark can broadcast a small table or split the pages of a large host.
+    found = written(templates(rows), "site-templates")
+    joined = rows.join(found, "host", "left").select("key", "url", "host", "html", "templates")
     schema = joined.select(F.col("key").alias(key), F.col("url").alias(url), F.lit("").alias("text")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
