@@ -97,7 +97,7 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str =
     rows = docs.select(F.col(key).alias("key"), F.col(host).alias("host"), figures(F.col(text)).alias("f"))
     judged = written(rows.select("key", "host", "f.*").withColumn("base_failed", fails()), "judged-documents")
     bad = host_rates(judged.where("host is not null")).where(F.col("rate") > max_host_rate)
-    bad = bad.select("host", F.lit(True).alias("bad_host"))
+    bad = written(bad.select("host", F.lit(True).alias("bad_host")), "failing-hosts")
     return judged.join(bad, "host", "left").select(
         F.col("key").alias(key), *FIGURES, "base_failed",
         (~F.col("base_failed") & F.col("bad_host").isNull()).alias("kept"))

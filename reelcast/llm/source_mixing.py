@@ -110,7 +110,7 @@ def mix(docs: DataFrame, levels: Mapping[str, Column | str], key: str = "doc_id"
     bins = bins.withColumn("before", F.sum("size").over(in_order) - F.col("size"))
     ends = (bins.where("before + size > rest and before <= rest").groupBy(*names)
             .agg(F.min_by(F.struct("bin", "before"), "bin").alias("end")))
-    renamed = ends.select(*[F.col(n).alias(f"_{n}") for n in names], "end")
+    renamed = written(ends.select(*[F.col(n).alias(f"_{n}") for n in names], "end"), "pass-ends")
     placed = placed.join(renamed, _all([F.col(n).eqNullSafe(F.col(f"_{n}")) for n in names]), "left")
     last = placed.where("bin = end.bin")
     within = Window.partitionBy(*names).orderBy("place", "key").rowsBetween(Window.unboundedPreceding, 0)
