@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcast.operators import genre_stats, scoring
+from reelcast.operators import genre_stats, ranking, scoring
 from reelcast.plans.common import genre_names, saved_model
 from reelcast.sources import models, tables
 from reelcast.sources.tables import DEFAULT_TAG
@@ -206,3 +206,34 @@ s AS (SELECT CASE WHEN is_train THEN 'train' ELSE 'test' END AS split, rating -
 SELECT split, count(*) AS n_scored, sqrt(avg(em * em)) AS rmse_mean, sqrt(avg(eb * eb)) AS rmse_bias
 FROM s GROUP BY split
 """
+
+
+def ranking_quality(spark: SparkSession, folder: str, n: int = 5, min_rating: float = 5.0) -> DataFrame:
+    """How often each saved model's n best movies contain the held-out movies that users love."""
+    return ranking.ranking_quality(tables.ratings(spark, folder), tables.user_factors(spark, folder),
+                                   tables.item_factors(spark, folder), n, min_rating)
+
+
+RANKING_QUALITY_SQL = """
+WITH split AS (SELECT user_id, item_id, rating,
+                      CAST('0x' || substr(md5('7856:' || user_id || ':' || item_id), 1, 8) AS BIGINT)
+                        / 4294967296 < 0.7 AS is_train FROM ratings),
+     relevant AS (SELECT DISTINCT user_id, item_id FROM split
+                  WHERE NOT is_train AND rating >= 5 AND NOT isnan(rating)),
+     wanted AS (SELECT user_id, count(*) AS n FROM relevant GROUP BY user_id),
+     u AS (SELECT f.model_tag, f.id, f.features, w.n FROM user_factors f JOIN wanted w ON w.user_id = f.id),
+     s AS (SELECT u.model_tag, u.id AS user_id, i.id AS item_id, list_dot_product(u.features, i.features) AS score
+           FROM u JOIN item_factors i USING (model_tag)
+           WHERE NOT EXISTS (SELECT 1 FROM split t WHERE t.is_train AND t.user_id = u.id AND t.item_id = i.id)),
+     top AS (SELECT *, row_number() OVER (PARTITION BY model_tag, user_id ORDER BY score DESC, item_id) AS rank
+             FROM s QUALIFY rank <= 5),
+     hits AS (SELECT model_tag, user_id, count(*) AS h, sum(1 / log2(rank + 1)) AS gain
+              FROM top JOIN relevant USING (user_id, item_id) GROUP BY 1, 2),
+     each AS (SELECT u.model_tag, u.n, coalesce(h, 0) AS h, coalesce(gain, 0)
+                     / list_sum(list_transform(range(1, least(u.n, 5) + 1), lambda r: 1 / log2(r + 1))) AS ndcg
+              FROM u LEFT JOIN hits ON hits.model_tag = u.model_tag AND hits.user_id = u.id),
+     tags AS (SELECT model_tag FROM user_factors INTERSECT SELECT model_tag FROM item_factors)
+SELECT t.model_tag, count(h) AS n_users, avg(CAST(h > 0 AS INTEGER)) AS hit_rate, avg(h / 5) AS precision,
+       avg(h / n) AS recall, avg(ndcg) AS ndcg
+FROM tags t LEFT JOIN each USING (model_tag) GROUP BY 1
+"""
