@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.llm import jobs, language, packing, popcount_simhash, repeated_lines, source_mixing
-from reelcast.llm.shared import written
+from reelcast.llm.shared import unused, written
 
 #: Documents whose best language is less probable than this are rejected.
 LEAST_SCORE = 0.5
@@ -20,14 +20,15 @@ LEAST_SCORE = 0.5
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a known language, which ``lang`` now names; text in none is rejected."""
-    named = language.predict(docs, language.train_on_documents(docs), into=("found_lang", "found_score"))
-    known = (F.col("found_lang") != language.UNKNOWN) & (F.col("found_score") >= LEAST_SCORE)
-    return named.where(known).withColumn("lang", F.col("found_lang")).select(*docs.columns)
+    score, = unused(docs, "score")
+    named = language.predict(docs, language.train_on_documents(docs), into=("lang", score))
+    known = (F.col("lang") != language.UNKNOWN) & (F.col(score) >= LEAST_SCORE)
+    return named.where(known).select(*docs.columns)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that at least three of them hold."""
-    cleaned = repeated_lines.drop_repeated_lines(docs)
+    cleaned = repeated_lines.drop_repeated_lines(docs, into=unused(docs, "n_lines", "n_dropped"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -10,7 +10,6 @@ goes to the executors, which score whole texts in numpy.
 from __future__ import annotations
 
 import functools
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +26,6 @@ TRAINING_ROWS = 5_000
 LEAST_ROWS = 5
 UNKNOWN = "und"
 _PIECE = 1 << 18
-_LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], dtype=np.uint32)
 
 
@@ -127,7 +125,7 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text",
 
 
 def _predicted(text: str | None, model: LanguageModel) -> tuple[str, float]:
-    if not text or not model.languages or not _LETTER.search(text):
+    if not text or not model.languages or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0
     total = np.zeros(len(model.languages))
     for buckets in gram_buckets(text):

@@ -114,15 +114,16 @@ def seen_twice(docs: DataFrame, text: str = "text", filter_bytes: int = FILTER_B
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                         min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_CHARS,
-                        filter_bytes: int = FILTER_BYTES) -> DataFrame:
-    """``docs`` with cleaned texts, and ``n_lines`` and ``n_dropped`` added.
+                        filter_bytes: int = FILTER_BYTES,
+                        into: tuple[str, str] = ("n_lines", "n_dropped")) -> DataFrame:
+    """``docs`` with cleaned texts, and the numbers of lines before and dropped added.
 
     A line is compared without outer ASCII white space and without regard to
     the case of A-Z.  Lines of at least ``min_chars`` characters that at least
     ``min_documents`` rows hold stay only in the row with the largest key (in
     all rows that share it).  A null text counts as one empty line and becomes
-    an empty text; a row with a null key counts but loses nothing.  Existing columns
-    named ``n_lines`` or ``n_dropped`` are replaced.
+    an empty text; a row with a null key counts but loses nothing.  Columns that
+    already have the names of ``into`` are replaced.
     """
     spark = docs.sparkSession
     shipped = spark.sparkContext.broadcast(seen_twice(docs, text, filter_bytes, min_chars))
@@ -150,7 +151,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
              .groupBy("key").agg(F.collect_set("line").alias("lines"))
              .select(F.col("key").alias("drop_key"), "lines"))
 
-    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    columns = [c for c in docs.columns if c not in into]
     packed = docs.select(F.col(key).alias("key"), F.col(text).alias("text"),
                          F.struct(*[F.col(c) for c in columns if c != text]).alias("row"))
     joined = (packed.join(drops.hint("shuffle_hash"), F.col("key") == F.col("drop_key"), "left")
@@ -169,7 +170,8 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     cleaned = joined.mapInArrow(clean, schema)
     return cleaned.select(*[F.col("text").alias(text) if c == text else F.col(f"row.`{c}`").alias(c)
-                            for c in columns], "n_lines", "n_dropped")
+                            for c in columns],
+                          F.col("n_lines").alias(into[0]), F.col("n_dropped").alias(into[1]))
 
 
 def _digest(line: bytes) -> bytes:

@@ -33,6 +33,13 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def unused(docs: DataFrame, *names: str) -> tuple[str, ...]:
+    """The names, each made longer until ``docs`` has no column of that name."""
+    taken = {c.lower() for c in docs.columns}
+    return tuple(next(n for n in (name + "_" * i for i in range(len(taken) + 1)) if n.lower() not in taken)
+                 for name in names)
+
+
 def raw_bytes(batch: pa.RecordBatch, name: str) -> list[bytes | None]:
     """A string column of an Arrow batch as UTF-8 bytes."""
     return batch.column(name).cast(pa.binary()).to_pylist()

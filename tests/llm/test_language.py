@@ -33,3 +33,10 @@ def test_long_texts_score_like_their_pieces():
     text = "Straße und Wörter " * 40_000
     whole = sum(len(b) for b in language.gram_buckets(text))
     assert abs(whole - 3 * len(text)) < 100
+
+
+def test_digits_and_fractions_are_no_letters(spark):
+    docs = make_documents(spark, ["the cat and the dog"] * 8)
+    odd = make_documents(spark, ["½ ² ①", "12_34", "\u0301", "½ a"])
+    found = language.predict(odd, language.train(docs)).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in found] == ["und", "und", "und", "en"]
