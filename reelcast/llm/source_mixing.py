@@ -4,8 +4,9 @@ Documents are leaves' members in a tree such as domain - language - source.  A
 token budget flows from the root downwards by weight.  No node gets more than
 its documents can give; what a short node cannot use goes to its siblings first,
 and only what all children of a node cannot use goes to that node's siblings.
-Every leaf then takes whole passes over its documents, and of one more pass, in a
-seeded order, the leading documents that still fit.
+Every leaf then takes whole passes over its documents, and of one more pass as many
+of each length as their share, in a seeded order, and then whatever still fits.  What
+a leaf of long documents cannot spend on whole ones goes to its siblings too.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ BUDGET_SHARE = 0.8
 TEMPERATURE = 0.5
 MAX_EPOCHS = 4
 SEED = 7
+#: Budgets are dealt anew while whole documents leave more than this share of them unspent.
+UNSPENT_SHARE = 0.001
 _BINS = 4096
 
 
@@ -80,6 +83,64 @@ def _join(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFram
         *[f"_{c}" for c in columns])
 
 
+def fill(lengths: Sequence[tuple[int, int]], rest: float, start: float = 0.5) -> list[int]:
+    """How many documents of each length a budget of ``rest`` tokens takes.
+
+    ``lengths`` holds (tokens, documents), longest first.  Every length that fits gives
+    the same share of its documents, rounded from ``start`` (0 to 1) on; then the
+    longest that still fit are added, so no document left out would fit what remains.
+    """
+    left = int(rest + 1e-6)
+    fitting = sum(tokens * n for tokens, n in lengths if tokens <= left)
+    share = min(left / fitting, 1.0) if fitting else 0.0
+    taken, due, most = [], start, left
+    for tokens, n in lengths:
+        count = 0
+        if 0 < tokens <= most:
+            due += share * n
+            count = min(int(due), n, left // tokens)
+            due -= int(due)
+            left -= count * tokens
+        taken.append(count)
+    for i, (tokens, n) in enumerate(lengths):
+        if 0 < tokens <= left:
+            more = min(n - taken[i], left // tokens)
+            taken[i] += more
+            left -= more * tokens
+    return taken
+
+
+def _spend(lengths: DataFrame, names: Sequence[str], budget_share: float, max_epochs: int,
+           targets: Mapping[tuple, float] | None, temperature: float, seed: int) -> DataFrame:
+    """Leaves with ``passes``, and ``taken`` of each of their ``lengths`` in one more pass."""
+    leaves = lengths.groupBy(*names).agg(
+        F.sum(F.col("tokens") * F.col("n")).alias("tokens"),
+        F.sort_array(F.collect_list(F.struct("tokens", "n")), asc=False).alias("lengths"))
+    leaves = written(leaves.select(
+        "*", (F.col("tokens") * max_epochs).alias("capacity"), F.lit(False).alias("settled"),
+        F.lit(0).cast("long").alias("passes"), F.array().cast("array<long>").alias("taken")), "leaves")
+    filled = F.udf(lambda *given: fill(*given), "array<long>")
+    start = F.pmod(F.xxhash64(*names, F.lit(seed)), F.lit(1000)) / 1000
+    while True:
+        dealt = allot(leaves, names, F.sum("tokens") * budget_share, targets, temperature)
+        passes = F.floor(F.col("budget") / F.greatest("tokens", F.lit(1)) + 1e-9)
+        dealt = dealt.withColumn("passes", F.when(F.col("settled"), F.col("passes")).otherwise(passes))
+        rest = F.greatest(F.col("budget") - F.col("passes") * F.col("tokens"), F.lit(0.0))
+        dealt = dealt.withColumn("taken", F.when(F.col("settled"), F.col("taken")).otherwise(filled("lengths", rest, start)))
+        used = F.aggregate(F.zip_with("lengths", "taken", lambda a, n: a["tokens"] * n),
+                           F.col("passes") * F.col("tokens"), lambda a, b: a + b)
+        dealt = dealt.withColumn("used", used)
+        dealt = written(dealt.withColumn("unspent", F.when(F.col("settled"), 0.0).otherwise(
+            F.greatest(F.col("budget") - F.col("used"), F.lit(0.0)))), "leaf-budgets")
+        total, unspent, most = dealt.agg(F.sum("budget"), F.sum("unspent"), F.max("unspent")).first()
+        if not unspent or unspent <= UNSPENT_SHARE * total:
+            return dealt.select(*names, "lengths", "passes", "taken")
+        # Those that waste most keep what they have; the others may use what that sets free.
+        settled = F.col("settled") | (F.col("unspent") >= most / 2)
+        leaves = dealt.select(*names, "tokens", "lengths", "passes", "taken", settled.alias("settled"),
+                              F.when(settled, F.col("used")).otherwise(F.col("capacity")).alias("capacity"))
+
+
 def mix(docs: DataFrame, levels: Mapping[str, Column | str], key: str = "doc_id", text: str = "text",
         targets: Mapping[tuple, float] | None = None, budget_share: float = BUDGET_SHARE,
         max_epochs: int = MAX_EPOCHS, temperature: float = TEMPERATURE, seed: int = SEED) -> DataFrame:
@@ -94,29 +155,27 @@ def mix(docs: DataFrame, levels: Mapping[str, Column | str], key: str = "doc_id"
     rows = written(docs.select(F.col(key).alias("key"), count_words(F.col(text)).alias("tokens"),
                                *[(F.col(c) if isinstance(c, str) else c).alias(n)
                                  for n, c in zip(names, levels.values())]), "document-tokens")
-    leaves = rows.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
-    leaves = leaves.withColumn("capacity", F.col("tokens") * max_epochs)
-    budgets = allot(leaves, names, F.sum("tokens") * budget_share, targets, temperature)
-    size = F.greatest(F.col("tokens"), F.lit(1))
-    budgets = budgets.withColumn("passes", F.floor(F.col("budget") / size + 1e-9)).select(
-        *names, "passes", F.greatest(F.col("budget") - F.col("passes") * F.col("tokens"), F.lit(0.0)).alias("rest"))
-    budgets = written(budgets, "leaf-budgets")
-
-    placed = _join(rows, budgets, names).withColumn("place", F.xxhash64("key", F.lit(seed), "passes"))
+    lengths = rows.groupBy(*names, "tokens").agg(F.count(F.lit(1)).alias("n"))
+    leaves = _spend(lengths, names, budget_share, max_epochs, targets, temperature, seed)
+    plan = leaves.select(*names, "passes", F.explode(F.arrays_zip("lengths", "taken")).alias("of"))
+    plan = written(plan.select(*names, F.col("of.lengths.tokens").alias("tokens"), F.col("of.lengths.n").alias("n"),
+                               "passes", F.col("of.taken").alias("taken")), "taken-lengths")
+
+    group = [*names, "tokens"]
+    placed = _join(rows, plan, group).withColumn("place", F.xxhash64("key", F.lit(seed), "passes"))
     placed = placed.withColumn("bin", F.pmod("place", F.lit(_BINS)))
-    # Where the last pass ends: first the bin of the seeded order, then the row in that bin.
-    bins = placed.groupBy(*names, "bin", "rest").agg(F.sum("tokens").alias("size"))
-    in_order = Window.partitionBy(*names).orderBy("bin")
+    # Where a length's last pass ends: first the bin of the seeded order, then the row in that bin.
+    bins = placed.where("taken > 0 and taken < n").groupBy(*group, "taken", "bin").agg(F.count(F.lit(1)).alias("size"))
+    in_order = Window.partitionBy(*group).orderBy("bin")
     bins = bins.withColumn("before", F.sum("size").over(in_order) - F.col("size"))
-    ends = (bins.where("before + size > rest and before <= rest").groupBy(*names)
-            .agg(F.min_by(F.struct("bin", "before"), "bin").alias("end")))
-    renamed = written(ends.select(*[F.col(n).alias(f"_{n}") for n in names], "end"), "pass-ends")
-    placed = placed.join(renamed, _all([F.col(n).eqNullSafe(F.col(f"_{n}")) for n in names]), "left")
+    ends = bins.where("before <= taken and before + size > taken").select(*group, F.struct("bin", "before").alias("end"))
+    renamed = written(ends.select(*[F.col(n).alias(f"_{n}") for n in group], "end"), "pass-ends")
+    placed = placed.join(renamed, _all([F.col(n).eqNullSafe(F.col(f"_{n}")) for n in group]), "left")
     last = placed.where("bin = end.bin")
-    within = Window.partitionBy(*names).orderBy("place", "key").rowsBetween(Window.unboundedPreceding, 0)
-    last = last.withColumn("more", (F.col("end.before") + F.sum("tokens").over(within) <= F.col("rest")).cast("int"))
+    within = Window.partitionBy(*group).orderBy("place", "key")
+    last = last.withColumn("more", (F.col("end.before") + F.row_number().over(within) <= F.col("taken")).cast("int"))
     others = placed.where("end is null or bin != end.bin").withColumn(
-        "more", (F.col("end").isNull() | (F.col("bin") < F.col("end.bin"))).cast("int"))
+        "more", F.when(F.col("end").isNull(), F.col("taken") > 0).otherwise(F.col("bin") < F.col("end.bin")).cast("int"))
     copies = F.when(F.col("tokens") == 0, 1).otherwise(
         F.least(F.col("passes") + F.col("more"), F.lit(max_epochs))).cast("long")
     return others.unionByName(last).select(
