@@ -37,6 +37,7 @@ _PIECES = re.compile(r"[^a-z0-9]+")
 _NEGATED = re.compile(r"\b(?:has|no|with|without)-\S*")
 #: Elements that hold the prose of an article; recurring prose is quoted, not template.
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li td th dd dt figcaption".split())
+TABLE_PARTS = frozenset("thead tbody tfoot tr".split())
 _SPACE = re.compile(r"\s+")
 
 
@@ -79,18 +80,27 @@ def subtree_hashes(root: Element) -> tuple[dict[int, int], str]:
 
 
 def removable(root: Element) -> Iterator[Element]:
-    """Elements that may turn out to be templates: all but the article and its prose."""
+    """Elements that may turn out to be templates.
+
+    In an article or main part, lists, tables and boxes go as a whole or not at all:
+    a single paragraph, item or cell that recurs is quoted.  Words marked within a
+    sentence stay with it everywhere.
+    """
     prose: set[int] = set()  # elements that are or hold prose; children come before their parents
     for element in reversed(list(root.elements())):
         if element.tag in PROSE or any(id(c) in prose for c in element.children):
             prose.add(id(element))
-    waiting = [(root, False)]
+    waiting = [(root, False, False)]
     while waiting:
-        element, inside = waiting.pop()
+        element, inside, in_prose = waiting.pop()
         own = element.tag in ("article", "main")
-        if element.tag not in ("html", "body") and not own and not (inside and id(element) in prose):
+        block = element.tag in BLOCK
+        part = in_prose and (not block or inside and id(element) not in prose)
+        quoted = inside and (element.tag in PROSE or element.tag in TABLE_PARTS)
+        if element.tag not in ("html", "body") and not own and not part and not quoted:
             yield element
-        waiting += [(c, inside or own) for c in element.children if isinstance(c, Element)]
+        in_prose = element.tag in PROSE or in_prose and not block
+        waiting += [(c, inside or own, in_prose) for c in element.children if isinstance(c, Element)]
 
 
 def templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:

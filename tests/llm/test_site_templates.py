@@ -47,6 +47,19 @@ def test_a_passage_that_many_articles_quote_stays(spark):
     assert {r["text"] for r in found.collect()} == {f"own {i} text of some length\nQuoted." for i in range(30)}
 
 
+def texts_of(spark, pages):
+    rows = [(i, "http://a.example/", page) for i, page in enumerate(pages)]
+    found = site_templates.extract(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r["text"] for r in found.orderBy("page_id").collect()]
+
+
+def test_recurring_lists_and_boxes_in_the_main_part_go(spark):
+    menu = "<div><ul><li>Home</li><li>News</li></ul></div><div><p>We keep small files.</p></div>"
+    own = "<p>own {0} text that is longer than the notice <b>by far</b></p><p>Quoted.</p><ul><li>Salt</li><li>item {0}</li></ul>"
+    found = texts_of(spark, [f"<main>{menu}{own.format(i)}</main>" for i in range(30)])
+    assert found == [f"own {i} text that is longer than the notice by far\nQuoted.\nSalt\nitem {i}" for i in range(30)]
+
+
 def test_every_page_has_a_row(spark, small_folder):
     rows = jobs.page_texts(spark, small_folder).collect()
     assert len(rows) == spark.read.parquet(f"{small_folder}/pages.parquet").count()
