@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from reelcast.llm.html_tree import BLOCK, RAW, Element, parse
 from reelcast.llm.shared import written
 
-#: A template occurs on at least so many pages of a host, and on this share of them.
+#: A template occurs on at least so many pages of a host, and on this share of them,
+#: but on no host does it need more than ``ENOUGH_PAGES``.
 MIN_PAGES = 5
 MIN_SHARE = 0.1
+ENOUGH_PAGES = 50
 FURNITURE = frozenset("aside button canvas datalist dialog footer form head header input label menu nav object select "
                       "svg".split()) | RAW
 #: Words in an element's class, id or role that mark page furniture.
@@ -103,12 +105,12 @@ def removable(root: Element) -> Iterator[Element]:
         waiting += [(c, inside or own, in_prose) for c in element.children if isinstance(c, Element)]
 
 
-def templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """``host`` and ``templates``, the hashes of its recurring subtrees, from ``host`` and ``html``.
+def templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE,
+              enough_pages: int = ENOUGH_PAGES) -> DataFrame:
+    """``host`` and ``subtree``, the hash of each subtree that recurs there, from ``host`` and ``html``.
 
     Pages are told apart by their longest run of prose, so copies of one page
-    count once and never make its text a template.  As a template is on a fixed share
-    of the pages, their number per host is bounded by the size of a page.
+    count once and never make its text a template.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,12 +127,30 @@ def templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = M
 
     seen = pages.select("host", "html").mapInArrow(run, "host string, subtree long, context long").distinct()
     counted = seen.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
+    counted = written(counted, "recurring-subtrees")
     # Subtree 0 stands for the page itself.
-    return (counted.groupBy("host").agg(
-        F.max(F.when(F.col("subtree") == 0, F.col("n"))).alias("total"),
-        F.collect_list(F.when(F.col("subtree") != 0, F.struct("subtree", "n"))).alias("found"))
-        .select("host", F.expr(f"transform(filter(found, t -> t.n >= {min_share} * total), t -> t.subtree)").alias("templates"))
-        .where("size(templates) > 0"))
+    totals = counted.where("subtree = 0").select("host", F.col("n").alias("total"))
+    needed = F.least(F.col("total") * min_share, F.lit(enough_pages))
+    return counted.where("subtree != 0").join(totals, "host").where(F.col("n") >= needed).select("host", "subtree")
+
+
+def page_templates(pages: DataFrame, found: DataFrame) -> DataFrame:
+    """``page`` and ``templates``, those of its host's templates that it holds, from ``page``, ``host`` and ``html``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, hosts, subtrees = [], [], []
+            for page, host, html in zip(*(batch.column(c).to_pylist() for c in ("page", "host", "html"))):
+                root = parse(html or "")
+                hashes = subtree_hashes(root)[0]
+                own = {hashes[id(e)] for e in removable(root) if id(e) in hashes}
+                ids += [page] * len(own)
+                hosts += [host] * len(own)
+                subtrees += own
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(hosts, pa.string()),
+                                              pa.array(subtrees, pa.int64())], names=["page", "host", "subtree"])
+
+    held = pages.select("page", "host", "html").mapInArrow(run, "page long, host string, subtree long")
+    return held.join(found, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("templates"))
 
 
 def main_text(page: str | None, recurring: frozenset[int] = frozenset()) -> str:
@@ -189,22 +209,18 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str
     """
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"),
                         host_of(F.col(url)).alias("host"))
-    # Written first, so that Spark can broadcast a small table or split the pages of a large host.
+    # Equal pages of a host hold the same templates, so a page is known by its content.
+    rows = rows.withColumn("page", F.xxhash64("host", "html"))
+    # Written first, so that Spark can broadcast small tables.
     found = written(templates(rows), "site-templates")
-    joined = rows.join(found, "host", "left").select("key", "url", "host", "html", "templates")
+    held = written(page_templates(rows, found), "page-templates")
+    joined = rows.join(held, "page", "left").select("key", "url", "html", "templates")
     schema = joined.select(F.col("key").alias(key), F.col("url").alias(url), F.lit("").alias("text")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, frozenset[int]] = {}
         for batch in batches:
-            texts = []
-            found = batch.column("templates")
-            for i, (host, page) in enumerate(zip(batch.column("host").to_pylist(), batch.column("html").to_pylist())):
-                if host not in known:
-                    if len(known) > 10_000:
-                        known.clear()
-                    known[host] = frozenset(found[i].as_py() or ())
-                texts.append(main_text(page, known[host]))
+            texts = [main_text(page, frozenset(recurring or ())) for page, recurring in
+                     zip(batch.column("html").to_pylist(), batch.column("templates").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("url"), pa.array(texts, pa.string())],
                                              names=[key, url, "text"])
 

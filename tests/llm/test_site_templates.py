@@ -60,6 +60,11 @@ def test_recurring_lists_and_boxes_in_the_main_part_go(spark):
     assert found == [f"own {i} text that is longer than the notice by far\nQuoted.\nSalt\nitem {i}" for i in range(30)]
 
 
+def test_a_section_menu_goes_however_large_the_site(spark):
+    found = texts_of(spark, [f"<body>{'<div>Section menu</div>' if i < 55 else ''}<p>own {i} text of some length</p></body>" for i in range(700)])
+    assert found == [f"own {i} text of some length" for i in range(700)]
+
+
 def test_every_page_has_a_row(spark, small_folder):
     rows = jobs.page_texts(spark, small_folder).collect()
     assert len(rows) == spark.read.parquet(f"{small_folder}/pages.parquet").count()
