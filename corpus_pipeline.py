@@ -38,10 +38,14 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that a balanced mixture holds, each at most once."""
-    chosen = source_mixing.mix(docs, jobs.mixture_levels(), max_epochs=1).where("copies > 0")
-    chosen = chosen.select(F.col("doc_id").alias("chosen_id"))
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["chosen_id"]), "left_semi")
+    """The documents of a balanced mixture, each as often as the mixture repeats it."""
+    row, copies = unused(docs, "row", "copies")
+    # Ids may repeat, so rows are numbered; the numbers are drawn as the table is written.
+    numbered = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    mixed = source_mixing.mix(numbered, jobs.mixture_levels(), key=row).where("copies > 0")
+    chosen = mixed.select(row, F.col("copies").cast("int").alias(copies))
+    repeated = numbered.join(chosen, row).withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies))))
+    return repeated.select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

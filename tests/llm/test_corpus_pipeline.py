@@ -1,9 +1,12 @@
 """The corpus pipeline, stage by stage, on rows made up for the tests."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from reelcast.llm import source_mixing
 from tests.llm.conftest import make_documents
 
 FILTERS = corpus_pipeline.STAGES[:-1]
@@ -51,6 +54,16 @@ def test_mixture_takes_whole_documents_within_the_budget(spark):
     assert 0.75 * 600 <= n <= 0.8 * 600
 
 
+def test_mixture_repeats_documents_of_small_sources(spark):
+    docs = make_documents(spark, [f"text number {i} of many words" for i in range(1_000)])
+    docs = docs.withColumn("source", F.when(F.col("doc_id") < 20, "small").otherwise("large"))
+    docs = docs.union(docs.where("doc_id = 0"))  # a repeated row is a document of its own
+    kept = corpus_pipeline.mix_sources(spark, docs, "")
+    counts = {r["doc_id"]: r["count"] for r in kept.groupBy("doc_id").count().collect()}
+    assert [counts[i] for i in range(20)] == [8] + [4] * 19
+    assert 0.79 * 1_001 <= sum(counts.values()) <= 0.8 * 1_001
+
+
 def test_all_stages_follow_each_other(spark, small_folder):
     pieces = corpus_pipeline.run(spark, small_folder).select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
     rows = pieces.collect()
@@ -58,9 +71,16 @@ def test_all_stages_follow_each_other(spark, small_folder):
     for r in rows:
         by_document.setdefault((r["doc_id"], r["doc_tokens"]), []).append((r["start"], r["length"]))
         by_sequence.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
-    for parts, whole in ((p, key[1]) for key, p in by_document.items()):
-        assert sum(n for _, n in parts) == whole
-    for parts in [*by_document.values(), *by_sequence.values()]:
+    for (_, whole), parts in by_document.items():
+        # Each copy of a document is packed whole, so every token comes equally often.
+        copies = sum(start == 0 for start, _ in parts)
+        edges = Counter()
+        for start, length in parts:
+            edges[start] += 1
+            edges[start + length] -= 1
+        assert {edge: n for edge, n in edges.items() if n} == {0: copies, whole: -copies}
+        assert 1 <= copies <= source_mixing.MAX_EPOCHS
+    for parts in by_sequence.values():
         end = 0
         for start, length in sorted(parts):
             assert start == end
