@@ -4,9 +4,8 @@ Some spans are secrets by their look alone: assignments to a password or token,
 access identifiers and long hexadecimal strings.  Others are weak: a bare random
 string, a login name or a service address means little alone, but a login beside
 a secret is a credential.  Weak spans are reported only if their complements lie
-within one scope.  The search for complements is a join of intervals: positions are
-cut into bins as wide as the scope, so a part can only be reached from its own and
-the two neighbouring bins, and of each bin the outermost positions decide.
+within one scope, measured from the end of one span to the start of the other.  Of the
+spans that start no later, the furthest end decides; of the others, the nearest start.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ PARTS = (
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20, "login"),
     ("hex", r"[0-9a-f]{24,}", 0, 24, "secret"),
     ("bare", r"(?<![A-Za-z0-9+/=_.-])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])"
-             r"[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_.-])", 0, 40, "secret"),
+             r"[A-Za-z0-9+/]{24,}+={0,2}+(?![A-Za-z0-9+/=_.-])", 0, 24, "secret"),
     ("login", r"""(?i)\b(?:user_?name|user|login|client_?id|account)["']?\x20*[:=]\x20*["']?[a-z0-9@._-]{3,}""",
      0, 0, "login"),
     ("endpoint", r"""(?i)\b(?:https?|ftps?|s3|ssh|postgres|postgresql|mysql|mongodb|redis|amqp)://[^\s"'<>]{4,}""",
@@ -34,7 +33,7 @@ PARTS = (
 STRONG = ("assign", "access", "hex")
 #: What must be near a weak span of a role.
 NEEDS = {"secret": ("login",), "login": ("secret",), "endpoint": ("login", "secret")}
-#: Complements lie at most so many characters apart.
+#: Complements have at most so many characters between them.
 SCOPE = 300
 
 
@@ -72,8 +71,7 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", scope: int =
              .select("row", "kind", (F.col("end") - F.col("length")).alias("start"), "end"))
     role = F.element_at(F.array(*[F.lit(p[4]) for p in PARTS]), F.col("kind") + 1)
     strong = F.col("kind") < len(STRONG)
-    parts = parts.select("*", role.alias("role"), strong.alias("strong"),
-                         F.floor(F.col("start") / scope).alias("bin"))
+    parts = parts.select("*", role.alias("role"), strong.alias("strong"))
     spans = parts.where("strong").unionByName(_linked(parts, scope))
     spans = spans.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end", "strong"))).alias("s"))
     spans = spans.select("row", F.transform("s", lambda s: F.struct(
@@ -87,19 +85,22 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", scope: int =
 
 def _linked(parts: DataFrame, scope: int) -> DataFrame:
     """The weak parts that have all their complements within the scope."""
-    roles = tuple(NEEDS)
-    reach = parts.groupBy("row", "bin").agg(*[
-        f(F.when(F.col("role") == r, F.col("start"))).alias(f"{r}_{n}")
-        for r in roles for n, f in (("first", F.min), ("last", F.max))])
-    near = reach.withColumn("step", F.explode(F.array(*map(F.lit, (-1, 0, 1)))))
-    near = near.groupBy("row", (F.col("bin") + F.col("step")).alias("bin")).agg(*[
-        F.max(F.when(F.col("step") == s, F.col(f"{r}_{n}"))).alias(f"{r}_{name}")
-        for r in roles for s, n, name in ((1, "last", "before"), (0, "first", "same"), (-1, "first", "after"))])
+    # Frames that grow from one side only, as Spark computes these in one go.
+    earlier = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    later = Window.partitionBy("row").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
+    kinds = [p[0] for p in PARTS]
+    # A random string that is a login's own value is no secret beside it.
+    login_end = F.max(F.when(F.col("kind") == kinds.index("login"), F.col("end"))).over(earlier)
+    parts = parts.withColumn("login_end", login_end).where(
+        (F.col("kind") != kinds.index("bare")) | F.col("login_end").isNull() | (F.col("login_end") <= F.col("start")))
+    near = parts.select("*", *[F.max(F.when(F.col("role") == r, F.col("end"))).over(earlier).alias(f"{r}_before")
+                               for r in ("login", "secret")])
+    near = near.select("*", *[F.min(F.when(F.col("role") == r, F.col("start"))).over(later).alias(f"{r}_after")
+                              for r in ("login", "secret")])
 
     def beside(r: str) -> Column:
-        return F.coalesce(F.col(f"{r}_same").isNotNull() | (F.col("start") - F.col(f"{r}_before") <= scope)
-                          | (F.col(f"{r}_after") - F.col("start") <= scope), F.lit(False))
+        return (F.coalesce(F.col("start") - F.col(f"{r}_before") <= scope, F.lit(False))
+                | F.coalesce(F.col(f"{r}_after") - F.col("end") <= scope, F.lit(False)))
 
     fits = [(F.col("role") == r) & reduce(Column.__and__, map(beside, needs)) for r, needs in NEEDS.items()]
-    return (parts.where("not strong").join(near, ["row", "bin"]).where(reduce(Column.__or__, fits))
-            .select(*parts.columns))
+    return near.where(~F.col("strong") & reduce(Column.__or__, fits)).select("row", "kind", "start", "end", "role", "strong")

@@ -57,12 +57,25 @@ def test_weak_spans_need_their_complements(spark):
 
 
 def test_scope_reaches_over_bins_but_not_too_far(spark):
-    texts = [" " * start + ID + " " * gap + SECRET for start in (0, 150, 279, 290) for gap in (1, 250, 280, 281, 600)]
+    texts = [" " * start + ID + " " * gap + SECRET for start in (0, 150, 279, 290) for gap in (1, 250, 280, 281, 300, 301, 600)]
     for text, spans in zip(texts, spans_of(spark, texts)):
-        apart = text.index(SECRET) - text.index(ID)
+        apart = text.index(SECRET) - text.index(ID) - len(ID)
         assert (len(spans) == 2) == (apart <= credentials.SCOPE)
 
 
+def test_bare_secrets_of_many_lengths_are_linked(spark):
+    secrets = [("a1B2" * 22)[:n] for n in (24, 32, 40, 64, 88)] + ["a1B2" * 21 + "a1=="]
+    got = spans_of(spark, [f"{ID} {s}" for s in secrets] + secrets + [f"client_id: {SECRET}"])
+    assert got[:6] == [[("access", 0, 20), ("bare", 21, 21 + len(s))] for s in secrets]
+    assert not any(got[6:])
+
+
+def test_a_long_token_is_beside_the_login_behind_it(spark):
+    token = "token=" + "abc.D1" * 100
+    got = spans_of(spark, [f"{token} login: marie", f"{token}{' ' * 301}login: marie", f"login: marie {token}"])
+    assert [[k for k, _, _ in spans] for spans in got] == [["assign", "login"], ["assign"], ["login", "assign"]]
+
+
 def test_dropped_matches_still_use_up_their_text(spark):
     texts = ["token: token: abcdefgh", "PassWord = 'abc123'", "secret=ab secret=abcdef", "api_key:apikey=abcdef", "deadbeef" * 3 + "g" + "0" * 23]
     assert spans_of(spark, texts) == [strong_spans(t) for t in texts]
