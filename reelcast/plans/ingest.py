@@ -170,7 +170,8 @@ SELECT DISTINCT CAST(f[2] AS INTEGER) AS genre_idx, f[1] AS genre
 FROM p WHERE t <> '' AND len(f) = 2 AND f[1] <> '' AND regexp_full_match(f[2], '[0-9]+')
 """
 
-_CSV3 = raw_text.CSV_THREE_FIELDS.replace("'", "''")
+# A quoted field with doubled quotes inside, or an unquoted one without commas; three to a line.
+_CSV3 = "^" + ",".join([r'(?:"((?:[^"]|"")*)"|([^",][^,]*)?)'] * 3) + "$"
 INGEST_ITEMS_CSV_SQL = _STRIPPED + f""",
 p AS (SELECT *, regexp_full_match(t, '{_CSV3}') AS ok,
              regexp_extract(t, '{_CSV3}', 1) AS q1, regexp_extract(t, '{_CSV3}', 2) AS u1,
