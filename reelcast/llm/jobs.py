@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.llm import (credentials, host_rules, language, packing, popcount_simhash,
-                          repeated_lines, site_templates, source_mixing)
+                          repeated_lines, repeated_passages, site_templates, source_mixing)
 from reelcast.llm.shared import documents
 from reelcast.sources.tables import table_path
 
@@ -77,6 +77,12 @@ def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFram
                           F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts and a digest of every document once passages of earlier documents are gone."""
+    cleaned = repeated_passages.remove_repeated_passages(documents(spark, folder).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document by a model that has not seen a quarter of them."""
     docs = documents(spark, folder)
