@@ -204,14 +204,21 @@ def kmeans_users(spark: SparkSession, folder: str, tag: str = DEFAULT_TAG, k: in
     return clustering.kmeans_summary(vectors, clustering.fit_kmeans(vectors, k, max_iter, seed))
 
 
-def cluster_report(spark: SparkSession, folder: str, tag: str = DEFAULT_TAG, k: int = 5,
-                   max_iter: int = 10, n: int = 10, seed: int = 3) -> DataFrame:
-    """Fit k-means on both sides, list each cluster's nearest members and the cost."""
+def fitted_centres(spark: SparkSession, folder: str, tag: str = DEFAULT_TAG, k: int = 5, max_iter: int = 10,
+                   seed: int = 3) -> dict[str, clustering.Centres]:
+    """Centres of k-means fitted to all movie and all user vectors of a model, by side."""
+    return {"item": clustering.fit_kmeans(tables.item_factors(spark, folder, tag), k, max_iter, seed),
+            "user": clustering.fit_kmeans(tables.user_factors(spark, folder, tag), k, max_iter, seed)}
+
+
+def cluster_report(spark: SparkSession, folder: str, tag: str = DEFAULT_TAG, k: int = 5, max_iter: int = 10,
+                   n: int = 10, seed: int = 3, centres: dict[str, clustering.Centres] | None = None) -> DataFrame:
+    """Fit k-means on both sides unless given its ``centres``, list each cluster's nearest members and the cost."""
     names = genre_names(spark, folder)
     item_vectors = tables.item_factors(spark, folder, tag)
     user_vectors = tables.user_factors(spark, folder, tag)
-    item_centres = clustering.fit_kmeans(item_vectors, k, max_iter, seed)
-    user_centres = clustering.fit_kmeans(user_vectors, k, max_iter, seed)
+    centres = centres or fitted_centres(spark, folder, tag, k, max_iter, seed)
+    item_centres, user_centres = centres["item"], centres["user"]
     item_cost = clustering.within_cluster_cost(item_vectors, item_centres).select("wcss")
     user_cost = clustering.within_cluster_cost(user_vectors, user_centres).select("wcss")
     items = clustering.item_clusters(item_vectors, tables.catalog(spark, folder), names, item_centres)
