@@ -4,9 +4,10 @@ Documents are leaves' members in a tree such as domain - language - source.  A
 token budget flows from the root downwards by weight.  No node gets more than
 its documents can give; what a short node cannot use goes to its siblings first,
 and only what all children of a node cannot use goes to that node's siblings.
-Every leaf then takes whole passes over its documents, and of one more pass as many
-of each length as their share, in a seeded order, and then whatever still fits.  What
-a leaf of long documents cannot spend on whole ones goes to its siblings too.
+Every leaf then takes whole passes over its documents and, for the rest, the first ones of
+one more pass.  Its documents lie on a seeded circle, and each pass starts at a place of its
+own.  A document that does not fit is stepped over; what a leaf of long documents cannot
+spend goes to its siblings too.
 """
 
 from __future__ import annotations
@@ -25,8 +26,12 @@ TEMPERATURE = 0.5
 MAX_EPOCHS = 4
 SEED = 7
 #: Budgets are dealt anew while whole documents leave more than this share of them unspent.
-UNSPENT_SHARE = 0.001
-_BINS = 4096
+UNSPENT_SHARE = 0.01
+#: Arcs of a leaf's circle.  Documents with a larger share of its tokens than one in so many
+#: are decided on singly; there are fewer of them than that.
+ARCS = 1024
+
+Event = tuple[int, int | None, int]  # arc, place of a long document or None for all short ones, tokens
 
 
 def count_words(text: Column) -> Column:
@@ -36,15 +41,17 @@ def count_words(text: Column) -> Column:
         F.length(trimmed) - F.length(F.replace(trimmed, F.lit(" "), F.lit(""))) + 1).cast("long")
 
 
-def allot(leaves: DataFrame, levels: Sequence[str], budget: Column,
+def allot(leaves: DataFrame, levels: Sequence[str], budget: Column | float,
           targets: Mapping[tuple, float] | None = None,
           temperature: float = TEMPERATURE) -> DataFrame:
     """``leaves`` (levels, tokens, capacity) with ``budget``, the tokens each may take.
 
+    The whole ``budget`` is a number or an aggregate of the leaves.
     ``targets`` maps a path, for example ``("web", "de")``, to its weight among its
     siblings; other nodes weigh their tokens to the power ``temperature``.
     """
-    above, total = None, float(leaves.agg(budget).first()[0] or 0)
+    above = None
+    total = float(leaves.agg(budget).first()[0] or 0) if isinstance(budget, Column) else budget
     parents: list[str] = []
     for depth, level in enumerate(levels, 1):
         path = list(levels[:depth])
@@ -83,62 +90,54 @@ def _join(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFram
         *[f"_{c}" for c in columns])
 
 
-def fill(lengths: Sequence[tuple[int, int]], rest: float, start: float = 0.5) -> list[int]:
-    """How many documents of each length a budget of ``rest`` tokens takes.
+def last_pass(events: Sequence[Event], rest: float, start: int) -> tuple[list[int], int, int, int]:
+    """What a pass takes that begins at arc ``start`` and may cost ``rest`` tokens.
 
-    ``lengths`` holds (tokens, documents), longest first.  Every length that fits gives
-    the same share of its documents, rounded from ``start`` (0 to 1) on; then the
-    longest that still fit are added, so no document left out would fit what remains.
+    Returns the places of the long documents taken; the number of arcs whose short
+    documents are all taken; the tokens for those of the next arc; and the tokens left
+    unspent because nothing more fits.
     """
-    left = int(rest + 1e-6)
-    fitting = sum(tokens * n for tokens, n in lengths if tokens <= left)
-    share = min(left / fitting, 1.0) if fitting else 0.0
-    taken, due, most = [], start, left
-    for tokens, n in lengths:
-        count = 0
-        if 0 < tokens <= most:
-            due += share * n
-            count = min(int(due), n, left // tokens)
-            due -= int(due)
-            left -= count * tokens
-        taken.append(count)
-    for i, (tokens, n) in enumerate(lengths):
-        if 0 < tokens <= left:
-            more = min(n - taken[i], left // tokens)
-            taken[i] += more
-            left -= more * tokens
-    return taken
-
-
-def _spend(lengths: DataFrame, names: Sequence[str], budget_share: float, max_epochs: int,
+    left, taken = int(rest + 1e-6), []
+    for arc, place, tokens in sorted(events, key=lambda e: ((e[0] - start) % ARCS, e[1] is not None, e[1] or 0)):
+        if tokens <= left:
+            left -= tokens
+            if place is not None:
+                taken.append(place)
+        elif place is None:
+            return taken, (arc - start) % ARCS, left, 0
+    return taken, ARCS, 0, left
+
+
+def _is_long() -> Column:
+    return F.col("tokens") * ARCS > F.col("total")
+
+
+def _spend(leaves: DataFrame, names: Sequence[str], budget_share: float, max_epochs: int,
            targets: Mapping[tuple, float] | None, temperature: float, seed: int) -> DataFrame:
-    """Leaves with ``passes``, and ``taken`` of each of their ``lengths`` in one more pass."""
-    leaves = lengths.groupBy(*names).agg(
-        F.sum(F.col("tokens") * F.col("n")).alias("tokens"),
-        F.sort_array(F.collect_list(F.struct("tokens", "n")), asc=False).alias("lengths"))
-    leaves = written(leaves.select(
-        "*", (F.col("tokens") * max_epochs).alias("capacity"), F.lit(False).alias("settled"),
-        F.lit(0).cast("long").alias("passes"), F.array().cast("array<long>").alias("taken")), "leaves")
-    filled = F.udf(lambda *given: fill(*given), "array<long>")
-    start = F.pmod(F.xxhash64(*names, F.lit(seed)), F.lit(1000)) / 1000
+    """Leaves with ``passes``, and in ``last`` what one more pass takes, given their ``events``."""
+    choose = F.udf(lambda events, rest, start: last_pass(events, rest, start),
+                   "taken array<long>, arcs int, rest long, unspent long")
+    leaves = leaves.withColumn("capacity", F.col("tokens") * max_epochs).withColumn("settled", F.lit(False))
+    leaves = leaves.withColumn("passes", F.lit(0).cast("long")).withColumn("start", F.lit(0)).withColumn(
+        "last", F.lit(None).cast("struct<taken:array<long>,arcs:int,rest:long,unspent:long>"))
+    budget = float(leaves.agg(F.sum("tokens")).first()[0] or 0) * budget_share
     while True:
-        dealt = allot(leaves, names, F.sum("tokens") * budget_share, targets, temperature)
+        dealt = allot(leaves, names, budget, targets, temperature)
         passes = F.floor(F.col("budget") / F.greatest("tokens", F.lit(1)) + 1e-9)
         dealt = dealt.withColumn("passes", F.when(F.col("settled"), F.col("passes")).otherwise(passes))
+        dealt = dealt.withColumn("start", F.pmod(F.xxhash64(*names, "passes", F.lit(seed)), F.lit(ARCS)).cast("int"))
         rest = F.greatest(F.col("budget") - F.col("passes") * F.col("tokens"), F.lit(0.0))
-        dealt = dealt.withColumn("taken", F.when(F.col("settled"), F.col("taken")).otherwise(filled("lengths", rest, start)))
-        used = F.aggregate(F.zip_with("lengths", "taken", lambda a, n: a["tokens"] * n),
-                           F.col("passes") * F.col("tokens"), lambda a, b: a + b)
-        dealt = dealt.withColumn("used", used)
-        dealt = written(dealt.withColumn("unspent", F.when(F.col("settled"), 0.0).otherwise(
-            F.greatest(F.col("budget") - F.col("used"), F.lit(0.0)))), "leaf-budgets")
-        total, unspent, most = dealt.agg(F.sum("budget"), F.sum("unspent"), F.max("unspent")).first()
-        if not unspent or unspent <= UNSPENT_SHARE * total:
-            return dealt.select(*names, "lengths", "passes", "taken")
+        dealt = dealt.withColumn("last", F.when(F.col("settled"), F.col("last")).otherwise(choose("events", rest, "start")))
+        dealt = written(dealt, "leaf-budgets")
+        wasteful = ~F.col("settled") & (F.col("last.unspent") > F.col("budget") * UNSPENT_SHARE)
+        unspent, count = dealt.agg(F.sum(F.when(wasteful, F.col("last.unspent"))), F.count_if(wasteful)).first()
+        if not unspent or unspent <= UNSPENT_SHARE * budget:
+            return dealt.select(*names, F.col("tokens").alias("total"), "passes", "start", "last.*")
         # Those that waste most keep what they have; the others may use what that sets free.
-        settled = F.col("settled") | (F.col("unspent") >= most / 2)
-        leaves = dealt.select(*names, "tokens", "lengths", "passes", "taken", settled.alias("settled"),
-                              F.when(settled, F.col("used")).otherwise(F.col("capacity")).alias("capacity"))
+        wasteful = wasteful & (F.col("last.unspent") >= unspent / count)
+        leaves = dealt.withColumn("capacity", F.when(wasteful, F.col("budget") - F.col("last.unspent"))
+                                  .otherwise(F.col("capacity").cast("double")))
+        leaves = leaves.withColumn("settled", F.col("settled") | wasteful).drop("budget")
 
 
 def mix(docs: DataFrame, levels: Mapping[str, Column | str], key: str = "doc_id", text: str = "text",
@@ -152,32 +151,25 @@ def mix(docs: DataFrame, levels: Mapping[str, Column | str], key: str = "doc_id"
     costs nothing, so it stays once.  Repeated rows are documents of their own.
     """
     names = [f"level_{i}" for i in range(len(levels))]
+    place = F.xxhash64(F.col(key), F.lit(seed))
     rows = written(docs.select(F.col(key).alias("key"), count_words(F.col(text)).alias("tokens"),
+                               place.alias("place"), F.pmod(place, F.lit(ARCS)).cast("int").alias("arc"),
                                *[(F.col(c) if isinstance(c, str) else c).alias(n)
                                  for n, c in zip(names, levels.values())]), "document-tokens")
-    lengths = rows.groupBy(*names, "tokens").agg(F.count(F.lit(1)).alias("n"))
-    leaves = _spend(lengths, names, budget_share, max_epochs, targets, temperature, seed)
-    plan = leaves.select(*names, "passes", F.explode(F.arrays_zip("lengths", "taken")).alias("of"))
-    plan = written(plan.select(*names, F.col("of.lengths.tokens").alias("tokens"), F.col("of.lengths.n").alias("n"),
-                               "passes", F.col("of.taken").alias("taken")), "taken-lengths")
-
-    group = [*names, "tokens"]
-    placed = _join(rows, plan, group).withColumn("place", F.xxhash64("key", F.lit(seed), "passes"))
-    placed = placed.withColumn("bin", F.pmod("place", F.lit(_BINS)))
-    # Where a length's last pass ends: first the bin of the seeded order, then the row in that bin.
-    bins = placed.where("taken > 0 and taken < n").groupBy(*group, "taken", "bin").agg(F.count(F.lit(1)).alias("size"))
-    in_order = Window.partitionBy(*group).orderBy("bin")
-    bins = bins.withColumn("before", F.sum("size").over(in_order) - F.col("size"))
-    ends = bins.where("before <= taken and before + size > taken").select(*group, F.struct("bin", "before").alias("end"))
-    renamed = written(ends.select(*[F.col(n).alias(f"_{n}") for n in group], "end"), "pass-ends")
-    placed = placed.join(renamed, _all([F.col(n).eqNullSafe(F.col(f"_{n}")) for n in group]), "left")
-    last = placed.where("bin = end.bin")
-    within = Window.partitionBy(*group).orderBy("place", "key")
-    last = last.withColumn("more", (F.col("end.before") + F.row_number().over(within) <= F.col("taken")).cast("int"))
-    others = placed.where("end is null or bin != end.bin").withColumn(
-        "more", F.when(F.col("end").isNull(), F.col("taken") > 0).otherwise(F.col("bin") < F.col("end.bin")).cast("int"))
+    totals = written(rows.groupBy(*names).agg(F.sum("tokens").alias("total")), "leaf-tokens")
+    events = _join(rows, totals, names).groupBy(*names, "total", "arc", F.when(_is_long(), F.col("place")).alias("place"))
+    leaves = events.agg(F.sum("tokens").alias("tokens")).groupBy(*names, F.col("total").alias("tokens")).agg(
+        F.collect_list(F.struct("arc", "place", "tokens")).alias("events"))
+    plan = _spend(written(leaves, "leaves"), names, budget_share, max_epochs, targets, temperature, seed)
+
+    placed = _join(rows, plan, names).withColumn("step", F.pmod(F.col("arc") - F.col("start"), F.lit(ARCS)))
+    short_end = (F.col("step") == F.col("arcs")) & ~_is_long()
+    within = Window.partitionBy(*names).orderBy("place", "key").rowsBetween(Window.unboundedPreceding, 0)
+    ends = placed.where(short_end).withColumn("more", F.sum("tokens").over(within) <= F.col("rest"))
+    others = placed.where(~short_end).withColumn("more", F.when(
+        _is_long(), F.array_contains("taken", F.col("place"))).otherwise(F.col("step") < F.col("arcs")))
     copies = F.when(F.col("tokens") == 0, 1).otherwise(
-        F.least(F.col("passes") + F.col("more"), F.lit(max_epochs))).cast("long")
-    return others.unionByName(last).select(
+        F.least(F.col("passes") + F.col("more").cast("int"), F.lit(max_epochs))).cast("long")
+    return others.unionByName(ends).select(
         F.col("key").alias(key), *[F.col(n).alias(c) for n, c in zip(names, levels)], "tokens",
         copies.alias("copies"))
