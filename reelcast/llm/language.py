@@ -10,7 +10,7 @@ goes to the executors, which score whole texts in numpy.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,8 +22,6 @@ BUCKETS = 1 << 15
 ORDERS = (1, 2, 3)
 #: Training rows taken per language; more rows do not change the tables noticeably.
 TRAINING_ROWS = 5_000
-#: Languages with fewer training rows than this are not learned.
-LEAST_ROWS = 5
 UNKNOWN = "und"
 _PIECE = 1 << 18
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], dtype=np.uint32)
@@ -42,24 +40,38 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), dtype=bool, count=0x110000)
 
 
-def gram_buckets(text: str) -> Iterator[np.ndarray]:
-    """Bucket numbers of all n-grams of a text, piece by piece so that memory is bounded."""
+def gram_buckets(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Text number and bucket of all n-grams, for some texts at a time so that memory is bounded."""
     overlap = max(ORDERS) - 1
-    for start in range(0, len(text), _PIECE):
-        piece = f" {text[max(0, start - overlap):start + _PIECE].lower()} "
-        codes = np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-        codes = np.where(_letters()[codes], codes, np.uint32(32))
-        space = codes == 32
-        codes = codes[~(space & np.concatenate(([False], space[:-1])))]
-        for order in ORDERS:
-            width = len(codes) - order + 1
-            if width <= 0:
-                continue
-            mixed = np.full(width, order, dtype=np.uint32)
-            for i in range(order):
-                mixed = (mixed ^ codes[i:i + width]) * _FACTORS[i]
-                mixed ^= mixed >> np.uint32(15)
-            yield (mixed % np.uint32(BUCKETS)).astype(np.int64)
+    pieces, numbers, size = [], [], 0
+    for number, text in enumerate(texts):
+        for start in range(0, len(text), _PIECE):
+            pieces.append(f" {text[max(0, start - overlap):start + _PIECE].lower()} ")
+            numbers.append(number)
+            size += len(pieces[-1])
+            if size >= _PIECE:
+                yield from _hashed(pieces, numbers)
+                pieces, numbers, size = [], [], 0
+    if pieces:
+        yield from _hashed(pieces, numbers)
+
+
+def _hashed(pieces: list[str], numbers: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    piece = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
+    codes = np.frombuffer("".join(pieces).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    codes = np.where(_letters()[codes], codes, np.uint32(32))
+    doubled = (codes[1:] == 32) & (codes[:-1] == 32) & (piece[1:] == piece[:-1])
+    kept = np.concatenate(([True], ~doubled))
+    codes, piece = codes[kept], piece[kept]
+    number_of = np.array(numbers)
+    for order in ORDERS:
+        width = max(0, len(codes) - order + 1)
+        mixed = np.full(width, order, dtype=np.uint32)
+        for i in range(order):
+            mixed = (mixed ^ codes[i:i + width]) * _FACTORS[i]
+            mixed ^= mixed >> np.uint32(15)
+        inside = piece[:width] == piece[order - 1:]
+        yield number_of[piece[:width][inside]], (mixed[inside] % np.uint32(BUCKETS)).astype(np.int64)
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
@@ -72,7 +84,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
     data = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"),
                            F.col(lang).alias("lang")).where("text is not null and lang is not null")
     totals = {r["lang"]: r["count"] for r in data.groupBy("lang").count()
-              .where(F.col("count") >= LEAST_ROWS).collect()}
+        .collect()}
     if not totals:
         return LanguageModel([], np.zeros((BUCKETS, 0)))
     share = F.create_map(*[F.lit(x) for name, n in totals.items()
@@ -91,10 +103,12 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
-        for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
-            total = totals.setdefault(lang, np.zeros(BUCKETS, dtype=np.int64))
-            for buckets in gram_buckets(text):
-                total += np.bincount(buckets, minlength=BUCKETS)
+        langs, row_lang = np.unique(np.array(batch.column("lang").to_pylist(), dtype=object), return_inverse=True)
+        counts = np.zeros(len(langs) * BUCKETS, dtype=np.int64)
+        for row, buckets in gram_buckets(batch.column("text").to_pylist()):
+            counts += np.bincount(row_lang[row] * BUCKETS + buckets, minlength=len(counts))
+        for lang, own in zip(langs, counts.reshape(len(langs), BUCKETS)):
+            totals[lang] = totals.get(lang, 0) + own
     for lang, total in totals.items():
         filled = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays(
@@ -115,24 +129,25 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text",
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_predicted(t, shipped.value) for t in batch.column(text).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in kept]
-                + [pa.array([f[0] for f in found], pa.string()),
-                   pa.array([f[1] for f in found], pa.float64())], names=[*kept, *into])
+            names, chances = _predicted([t or "" for t in batch.column(text).to_pylist()], shipped.value)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(names, pa.string()),
+                                              pa.array(chances)], names=[*kept, *into])
 
     return docs.mapInArrow(score, schema)
 
 
-def _predicted(text: str | None, model: LanguageModel) -> tuple[str, float]:
-    if not text or not model.languages or not any(map(str.isalpha, text)):
-        return UNKNOWN, 0.0
-    total = np.zeros(len(model.languages))
-    for buckets in gram_buckets(text):
-        total += model.log_probability[buckets].sum(axis=0)
-    chance = np.exp(total - total.max())
-    best = int(chance.argmax())
-    return model.languages[best], float(chance[best] / chance.sum())
+def _predicted(texts: list[str], model: LanguageModel) -> tuple[list[str], np.ndarray]:
+    """Language and probability of each text, from the sums of its n-grams' log probabilities."""
+    known = np.array([bool(model.languages) and any(map(str.isalpha, t)) for t in texts], dtype=bool)
+    total = np.zeros((len(texts), max(1, len(model.languages))))
+    if known.any():
+        for row, buckets in gram_buckets(texts):
+            for i in range(len(model.languages)):
+                total[:, i] += np.bincount(row, model.log_probability[buckets, i], minlength=len(texts))
+    chance = np.exp(total - total.max(axis=1, keepdims=True))
+    best = chance.argmax(axis=1)
+    share = np.where(known, chance.max(axis=1) / chance.sum(axis=1), 0.0)
+    return [model.languages[i] if k else UNKNOWN for i, k in zip(best, known)], share
 
 
 def held_out(key: str = "doc_id"):

@@ -1,3 +1,5 @@
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from reelcast.llm import jobs, language
@@ -31,7 +33,7 @@ def test_training_is_bounded_and_needs_labels(spark, odd_documents):
 
 def test_long_texts_score_like_their_pieces():
     text = "Straße und Wörter " * 40_000
-    whole = sum(len(b) for b in language.gram_buckets(text))
+    whole = sum(len(b) for _, b in language.gram_buckets([text]))
     assert abs(whole - 3 * len(text)) < 100
 
 
@@ -40,3 +42,41 @@ def test_digits_and_fractions_are_no_letters(spark):
     odd = make_documents(spark, ["½ ² ①", "12_34", "\u0301", "½ a"])
     found = language.predict(odd, language.train(docs)).orderBy("doc_id").collect()
     assert [r["lang_pred"] for r in found] == ["und", "und", "und", "en"]
+
+
+def test_a_language_with_one_text_is_learned(spark):
+    texts = {"en": "the cat and the dog went out with this", "de": "der Hund und die Katze gingen nicht aus"}
+    rows = [(i, text, lang) for i, (lang, text) in enumerate(texts.items())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(docs)
+    assert model.languages == ["de", "en"]
+    assert {r["lang"]: r["lang_pred"] for r in language.predict(docs, model).collect()} == {"en": "en", "de": "de"}
+
+
+def test_batches_score_like_plain_bayes(spark, small_documents):
+    texts = [t for t in small_documents.values() if t][:30] + ["", "a", "12", "Ünïcode😀 x" * 3]
+    rng = np.random.default_rng(1)
+    model = language.LanguageModel(["a", "b", "c"], np.log(rng.dirichlet(np.ones(language.BUCKETS), 3).T))
+
+    def grams(text):
+        clean = " ".join("".join(c if c.isalpha() else " " for c in text.lower()).split(" "))
+        while "  " in clean:
+            clean = clean.replace("  ", " ")
+        clean = f" {clean.strip()} "
+        return [clean[i:i + n] for n in language.ORDERS for i in range(len(clean) - n + 1)]
+
+    def bucket(gram):
+        mixed = len(gram)
+        for c, factor in zip(gram, language._FACTORS.tolist()):
+            mixed = (mixed ^ ord(c)) * factor % 2 ** 32
+            mixed ^= mixed >> 15
+        return mixed % language.BUCKETS
+
+    names, chances = language._predicted(texts, model)
+    for text, name, chance in zip(texts, names, chances):
+        if any(map(str.isalpha, text)):
+            total = model.log_probability[[bucket(g) for g in grams(text)]].sum(axis=0)
+            want = np.exp(total - total.max())
+            assert name == model.languages[want.argmax()] and chance == pytest.approx(want.max() / want.sum(), rel=1e-6)
+        else:
+            assert (name, chance) == ("und", 0)
