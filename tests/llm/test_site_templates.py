@@ -23,6 +23,22 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+PROSE = "<h1>Head</h1><p>One long sentence of the article.</p><p>Another long sentence of it.</p>"
+PLAIN = "Head\nOne long sentence of the article.\nAnother long sentence of it."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<body><form action=/><nav>menu</nav>{PROSE}<input></form></body>", PLAIN),
+    (f"<nav>menu</nav><div class='elementor-widget'>{PROSE}</div>", PLAIN),
+    (f"<header>top</header><div class='content right-sidebar'>{PROSE}</div><div class=sidebar>more</div>", PLAIN),
+    (f"<article>{PROSE}<p class='share-price'>Up by two.</p><p class='share-buttons'>Send</p></article>", PLAIN + "\nUp by two."),
+    (f"<div>{PROSE}</div><article><p>A teaser.</p></article>", PLAIN + "\nA teaser."),
+    (f"<article>{PROSE}</article><div class=comments>{'<p>A reader says much.</p>' * 30}</div>", PLAIN),
+    (f"<article><p>Short.</p></article><div class='cookie-notice'>{'We keep small files. ' * 30}</div>", "Short.")])
+def test_the_main_part_stays_whatever_it_is_called(page, text):
+    assert main_text(page) == text
+
+
 def site(i, words="word"):
     menu = "<div><ul><li>Home</li><li>News</li></ul></div><div><p>We keep small files on your machine.</p></div>"
     prose = " ".join(f"{words}{i}x{j}" for j in range(20))
