@@ -56,10 +56,13 @@ class PairSpec:
 
     measure:   'dot', 'cosine', 'sq_dist', or 'cosine_squared' for vectors of whole
                numbers from 0 on, whose equal similarities then compare equal.
-    select:    'top_k' (best k per left id), 'threshold' (score >= threshold)
+    select:    'top_k' (best k per left id), 'varied' (the same by dot product, without
+               those too similar to a better one), 'threshold' (score >= threshold)
                or 'all' (every pair; no vectors needed).
-    k:         number kept per left id for 'top_k'.
-    threshold: lower bound (inclusive) for 'threshold'.
+    k:         number kept per left id for 'top_k' and 'varied'.
+    threshold: lower bound (inclusive) for 'threshold'; for 'varied' the cosine from
+               which on two right vectors are too similar.  Left vectors may go on with
+               right vectors chosen before, which count as better ones.
     exclude_self: drop pairs whose ids are equal.
     band_codes: when > 0, the last ``band_codes`` entries of every vector are
                locality-sensitive band codes rather than coordinates, the key
@@ -187,6 +190,41 @@ def _best_k(rows: np.ndarray, cols: np.ndarray, exact: np.ndarray, right_ids: np
     return rows[take], cols[take], exact[take]
 
 
+def _select_varied(left: np.ndarray, right: np.ndarray, left_ids: np.ndarray, right_ids: np.ndarray,
+                   spec: PairSpec, excluded_pairs: tuple[np.ndarray, np.ndarray] | None
+                   ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's best columns one after another, each barring those similar to it."""
+    by_id = np.argsort(right_ids)  # the first of equal scores has the lowest id
+    right = right[by_id]
+    norms = _sequential_norms(right)
+    unit = right / np.where(norms > 0, norms, 1.0)[:, None]  # a zero vector is similar to none
+    rank, out = right.shape[1], []
+    step = max(1, TILE_ROWS * TILE // max(1, len(right)))
+    column = np.argsort(by_id)
+    for r0 in range(0, len(left_ids), step):
+        rows = left[r0:r0 + step]
+        scores = rows[:, :rank] @ right.T
+        if excluded_pairs is not None:
+            inside = (excluded_pairs[0] >= r0) & (excluded_pairs[0] < r0 + step)
+            scores[excluded_pairs[0][inside] - r0, column[excluded_pairs[1][inside]]] = -np.inf
+        for at in range(rank, rows.shape[1], rank):
+            chosen = rows[:, at:at + rank]
+            length = np.linalg.norm(chosen, axis=1)
+            scores[chosen / np.where(length > 0, length, 1.0)[:, None] @ unit.T >= spec.threshold] = -np.inf
+        for _ in range(spec.k):
+            best = scores.argmax(axis=1)
+            found = np.flatnonzero(scores[np.arange(len(rows)), best] > -np.inf)
+            if not len(found):
+                break
+            out.append((found + r0, by_id[best[found]]))
+            scores[unit[best] @ unit.T >= spec.threshold] = -np.inf
+            scores[np.arange(len(rows)), best] = -np.inf
+    if not out:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    rows, cols = (np.concatenate([o[i] for o in out]) for i in (0, 1))
+    return rows, cols, exact_scores(left[:, :rank], right[column], rows, cols, "dot")
+
+
 def select_pairs(left: np.ndarray, right: np.ndarray, left_ids: np.ndarray, right_ids: np.ndarray,
                  spec: PairSpec, excluded_pairs: tuple[np.ndarray, np.ndarray] | None = None,
                  left_attr: np.ndarray | None = None, right_attr: np.ndarray | None = None,
@@ -197,6 +235,8 @@ def select_pairs(left: np.ndarray, right: np.ndarray, left_ids: np.ndarray, righ
     The block pair is processed in tiles of ``tile_rows`` x ``tile``; for
     'top_k' each row's candidates from all its tiles are merged and cut again.
     """
+    if spec.select == "varied":
+        return _select_varied(left, right, left_ids, right_ids, spec, excluded_pairs)
     out = []
     for r0 in range(0, len(left_ids), tile_rows):
         r1 = min(r0 + tile_rows, len(left_ids))
@@ -267,7 +307,7 @@ def pair_blocks(left: DataFrame, right: DataFrame, keys: list[str], spec: PairSp
     left:    keys, left_id bigint, left_vec array<double>
     right:   keys, right_id bigint, right_vec array<double>
     exclude: optional keys, left_id, right_id of pairs to leave out
-    Returns keys, left_id, right_id, score (and rank for 'top_k').
+    Returns keys, left_id, right_id, score (and rank for 'top_k' and 'varied').
     """
     if not keys:
         tagged = [None if df is None else df.withColumn("_pair_key", F.lit(0))
@@ -276,7 +316,7 @@ def pair_blocks(left: DataFrame, right: DataFrame, keys: list[str], spec: PairSp
                           keep_all_ranks, right_block_size, tile, left_block_max, tile_rows)
         return out.drop("_pair_key")
 
-    if spec.select != "top_k":
+    if spec.select in ("threshold", "all"):
         # Every pair of two blocks may be returned, so a block pair is one tile at most.
         right_block_size = min(right_block_size, tile)
         left_block_max = block_size = min(block_size, tile_rows)
@@ -375,7 +415,7 @@ def pair_blocks(left: DataFrame, right: DataFrame, keys: list[str], spec: PairSp
     scored = (lhs.groupBy(*group_cols)
               .cogroup(rhs.groupBy(*group_cols))
               .applyInPandas(score_block, out_schema))
-    if spec.select != "top_k":
+    if spec.select in ("threshold", "all"):
         return scored
     order = F.col("score").desc() if spec.descending else F.col("score").asc()
     window = Window.partitionBy(*keys, "left_id").orderBy(order, F.col("right_id").asc())
