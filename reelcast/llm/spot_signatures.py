@@ -20,9 +20,8 @@ ANCHORS = ("a an and are as at be by for from had has have he in is it of on or
            "au avec ce dans du elle est et il la le les ne par pas plus pour que qui sur un une "
            "al con como del el en era las lo los más no para por se su una y").split()
 CHAIN = 3
-#: Content words of a chain are looked for among this many words after the anchor.
-REACH = 12
 LIKENESS = 0.8
+_MARK = "\x01"  # follows an anchor; no word holds it
 
 
 def spots(text: Column) -> Column:
@@ -34,13 +33,17 @@ def spots(text: Column) -> Column:
     """
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
-    def of(words: Column) -> Column:
-        def spot(word: Column, i: Column) -> Column:
-            chain = F.slice(F.filter(F.slice(words, i + 2, REACH), lambda w: ~w.isin(ANCHORS)), 1, CHAIN)
-            return F.when(word.isin(ANCHORS), F.xxhash64(word, chain))
+    def chained(words: Column) -> Column:
+        # Each content word with the anchors before it, and last of all the anchors that none follows.
+        marked = F.transform(words, lambda w: F.concat(w, F.when(w.isin(ANCHORS), _MARK).otherwise(" ")))
+        return bind(F.split(F.array_join(marked, ""), " "), lambda steps: bind(
+            F.transform(F.slice(steps, F.lit(1), F.size(steps) - 1), lambda s: F.substring_index(s, _MARK, -1)),
+            lambda content: F.flatten(F.transform(steps, lambda s, i: bind(
+                F.slice(content, i + 1, CHAIN), lambda chain: F.transform(
+                    F.slice(F.split(s, _MARK), F.lit(1), F.size(F.split(s, _MARK)) - 1), lambda a: F.xxhash64(a, chain)))))))
 
-        anchored = F.filter(F.transform(words, spot), lambda h: h.isNotNull())
-        return bind(anchored, lambda found: F.when(F.size(found) > 0, found).otherwise(
+    def of(words: Column) -> Column:
+        return bind(chained(words), lambda found: F.when(F.size(found) > 0, found).otherwise(
             F.transform(words, lambda w, i: F.xxhash64(F.slice(words, i + 1, CHAIN + 1)))))
 
     return F.array_sort(F.array_distinct(bind(words, of)))

@@ -11,7 +11,7 @@ def plain_spots(text):
     """Chains as tuples of words instead of hashes."""
     words = re.findall(r"[^\W_]+", (text or "").lower())
     anchors = set(spot_signatures.ANCHORS)
-    found = {(w, *[x for x in words[i + 1:i + 1 + spot_signatures.REACH] if x not in anchors][:3])
+    found = {(w, *[x for x in words[i + 1:] if x not in anchors][:3])
              for i, w in enumerate(words) if w in anchors}
     return found or {tuple(words[i:i + 4]) for i in range(len(words))}
 
@@ -24,7 +24,8 @@ def plain_likeness(a, b):
 def test_likeness_matches_plain_python(spark, small_documents):
     texts = list(small_documents.values())[:60]
     rows = [(a, b) for a, b in itertools.pairwise(texts)] + [(t, (t or "")[:len(t or "") // 2]) for t in texts]
-    rows += [("", None), ("", "of the"), ("no anchors whatsoever", "no anchors whatsoever"), ("!?", "")]
+    rows += [("the " * 40 + "cat sat down", "the cat sat down"), ("of cats the", "of cats the"),
+             ("", None), ("", "of the"), ("no anchors whatsoever", "no anchors whatsoever"), ("!?", "")]
     table = spark.createDataFrame(rows, "a string, b string")
     found = table.select("a", "b", spot_signatures.likeness(*[spot_signatures.spots(F.col(c)) for c in "ab"]).alias("x"))
     for r in found.collect():
