@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.llm import (credentials, host_rules, language, packing, popcount_simhash,
-                          repeated_lines, repeated_passages, site_templates, source_mixing)
-from reelcast.llm.shared import documents
+                          repeated_lines, repeated_passages, site_templates, source_mixing, warc_zip)
+from reelcast.llm.shared import documents, written
+from reelcast.session import run_folder
 from reelcast.sources.tables import table_path
 
 #: Texts from this many characters on count as long-form in the source mixture.
@@ -17,6 +18,28 @@ LONG_FORM_CHARS = 2_000
 VOCABULARY = "word_bpe_49k.json"
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, size and digest of every page's record, read from ZIP packages that hold all pages."""
+    prefix = "urn:page:"
+    records = warc_zip.page_records(spark.read.parquet(table_path(folder, "pages")), prefix=prefix)
+    packages = written(warc_zip.write_packages(records, _new_folder(spark, "archives")), "packages")
+    found = warc_zip.read_packages(packages, with_payload=False)
+
+    def page(name: str) -> Column:
+        return F.substring(name, len(prefix) + 1, 30).cast("long")
+
+    return found.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                        page("refers_to").alias("refers_to"))
+
+
+def _new_folder(spark: SparkSession, name: str) -> str:
+    """A folder that all executors share."""
+    path = run_folder(spark, name)
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(at)
+    return path
+
+
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality figures of every document, and whether it survives its own and its host's failures."""
     return host_rules.judge(documents(spark, folder))

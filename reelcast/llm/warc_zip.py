@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.llm.shared import in_batches
+from reelcast.llm.shared import in_batches, written
 
 #: A task starts another package after so many bytes of records.
 PACKAGE_BYTES = 1 << 30
@@ -273,4 +273,24 @@ def read_packages(packages: DataFrame, with_payload: bool = True) -> DataFrame:
         yield from in_batches(records(), schema, width=(lambda r: len(r[-1] or b"")) if with_payload else None)
 
     found = packages.select("path").mapInArrow(locate, "path string, start long, lengths array<long>")
-    return found.repartition(F.col("path"), F.col("start")).mapInArrow(fetch, kinds)
+    # A fixed number of tasks: each of the few small rows stands for megabytes to read.
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return found.repartition(tasks, "path", "start").mapInArrow(fetch, kinds)
+
+
+def page_records(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html",
+                 prefix: str = "urn:page:") -> DataFrame:
+    """A record per page, for :func:`write_packages`.
+
+    Of pages with equal content that with the smallest key is archived; the others refer to it.
+    A null page is empty.  Record ids are the keys after ``prefix``.
+    """
+    pages = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("payload"))
+    digests = pages.select("key", F.sha2(F.col("payload").cast("binary"), 256).alias("digest"))
+    first = (digests.groupBy("digest").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+             .select("digest", "first"))
+    first = written(first, "repeated-payloads")  # so that Spark can split very common content in the join
+    again = digests.join(first, "digest").where("key != first").select(F.col("key").alias("again"), "first")
+    return pages.join(again, F.col("key") == F.col("again"), "left").select(
+        F.concat(F.lit(prefix), F.col("key").cast("string")).alias("record_id"), "url", "payload",
+        F.concat(F.lit(prefix), F.col("first").cast("string")).alias("refers_to"))

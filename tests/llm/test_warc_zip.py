@@ -5,7 +5,7 @@ import zipfile
 
 import pytest
 
-from reelcast.llm import warc_zip
+from reelcast.llm import jobs, warc_zip
 
 PAGES = [("urn:a", "http://x.example/é", "<p>é \r\n\r\n text</p>", None), ("urn:b", None, None, None),
          ("urn:c", "http://x.example/\n2", "<p>é \r\n\r\n text</p>", "urn:a"), ("urn:d", "", "x" * 300_000, None)]
@@ -69,3 +69,28 @@ def test_damaged_packages_are_refused():
     for broken in (b"", b"no package", data[:-30]):
         with pytest.raises(ValueError):
             list(warc_zip.record_places(io.BytesIO(broken)))
+
+
+def test_all_pages_are_archived_once(spark, tmp_path, small_folder):
+    pages = spark.read.parquet(f"{small_folder}/pages.parquet")
+    low, first = pages.orderBy("page_id").limit(1).first(), pages.count()
+    copies = [(10_000_000 + i, "u", low["html"]) for i in range(3)] + [(20_000_000 + i, None, None) for i in range(2)]
+    pages = pages.select("page_id", "url", "html").union(spark.createDataFrame(copies, "page_id long, url string, html string"))
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    html = {r["page_id"]: (r["html"] or "").encode() for r in pages.collect()}
+    found = jobs.archived_pages(spark, str(tmp_path)).collect()
+    assert len(found) == len(html) == first + 5
+    smallest = {}
+    for page in sorted(html):
+        smallest.setdefault(html[page], page)
+    for r in found:
+        own, head = html[r["page_id"]], smallest[html[r["page_id"]]]
+        assert r["payload_bytes"] == len(own)
+        assert r["payload_digest"] == base64.b32encode(hashlib.sha1(own).digest()).decode()
+        assert (r["record_type"], r["refers_to"]) == (("response", None) if head == r["page_id"] else ("revisit", head))
+
+
+def test_no_pages(spark, tmp_path):
+    nothing = spark.createDataFrame([], "page_id long, url string, html string")
+    nothing.write.parquet(f"{tmp_path}/pages.parquet")
+    assert jobs.archived_pages(spark, str(tmp_path)).count() == 0
