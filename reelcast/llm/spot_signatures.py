@@ -36,11 +36,18 @@ def spots(text: Column) -> Column:
     def chained(words: Column) -> Column:
         # Each content word with the anchors before it, and last of all the anchors that none follows.
         marked = F.transform(words, lambda w: F.concat(w, F.when(w.isin(ANCHORS), _MARK).otherwise(" ")))
-        return bind(F.split(F.array_join(marked, ""), " "), lambda steps: bind(
+        steps = F.split(F.array_join(marked, ""), " ")
+        none = F.array().cast("array<long>")
+
+        def spotted(content: Column, step: Column, i: Column) -> Column:
+            anchors = F.split(step, _MARK)
+            return bind(F.slice(content, i + 1, CHAIN), lambda chain: F.transform(
+                F.slice(anchors, F.lit(1), F.size(anchors) - 1), lambda a: F.xxhash64(a, chain)))
+
+        return bind(steps, lambda steps: bind(
             F.transform(F.slice(steps, F.lit(1), F.size(steps) - 1), lambda s: F.substring_index(s, _MARK, -1)),
-            lambda content: F.flatten(F.transform(steps, lambda s, i: bind(
-                F.slice(content, i + 1, CHAIN), lambda chain: F.transform(
-                    F.slice(F.split(s, _MARK), F.lit(1), F.size(F.split(s, _MARK)) - 1), lambda a: F.xxhash64(a, chain)))))))
+            lambda content: F.flatten(F.transform(steps, lambda s, i: F.when(
+                F.contains(s, F.lit(_MARK)), spotted(content, s, i)).otherwise(none)))))
 
     def of(words: Column) -> Column:
         return bind(chained(words), lambda found: F.when(F.size(found) > 0, found).otherwise(
