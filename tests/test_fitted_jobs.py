@@ -3,6 +3,7 @@
 import pytest
 
 from reelcast.plans import cluster_jobs, training_jobs
+from reelcast.sources import models
 from tests.conftest import duck, folder_for
 
 
@@ -45,3 +46,30 @@ def test_cluster_report_lists_the_nearest_members_first(spark):
         assert [m[0] for m in members] == list(range(1, len(members) + 1)) and len(members) <= 10
         assert [m[1] for m in members] == sorted(m[1] for m in members)
     assert all(len({r.wcss for r in rows if r.side == side}) == 1 for side in ("item", "user"))
+
+
+def test_every_trained_user_gets_five_titled_movies(spark):
+    folder = folder_for("sf0.001")
+    rows = training_jobs.train_and_recommend(spark, folder).collect()
+    trained = {r.id for r in training_jobs.als_train(spark, folder).where("side = 'user'").collect()}
+    titles = dict(duck(folder).execute("SELECT item_id, title FROM movies").fetchall())
+    lists = {}
+    for r in sorted(rows, key=lambda r: (r.user_id, r["rank"])):
+        lists.setdefault(r.user_id, []).append((r["rank"], r.item_id, r.score))
+        assert r.title == titles.get(r.item_id)
+    assert set(lists) == trained
+    for own in lists.values():
+        assert [o[0] for o in own] == [1, 2, 3, 4, 5] and len({o[1] for o in own}) == 5
+        assert [o[2] for o in own] == sorted((o[2] for o in own), reverse=True)
+
+
+def test_a_tuned_refresh_saves_the_best_grid_point(spark, tmp_path):
+    folder = folder_for("sf0.001")
+    row, = training_jobs.model_refresh_tuned(spark, folder, tag="t1", out_root=str(tmp_path)).collect()
+    grid = spark.read.parquet(f"{tmp_path}/grid_t1").collect()
+    best, = [g for g in grid if g.is_best]
+    assert (row["rank"], row.max_iter, row.reg_param) == (best["rank"], best.max_iter, best.reg_param)
+    saved = models.load_model(spark, f"{tmp_path}/ALSmodel_t1")
+    assert saved.rank == row["rank"] and saved.users.count() > 0
+    n_usable, = duck(folder).execute("SELECT count(*) FROM ratings WHERE rating BETWEEN 0.5 AND 5").fetchone()
+    assert 0 < row.n_test < row.n_train <= n_usable and row.rmse_all > 0 and row.rmse_test > 0
