@@ -1,12 +1,14 @@
 """Removal of lines that many documents share.
 
 Two Bloom filters find the suspects: one holds the line hashes seen once, the
-other those seen again.  The filters are cut into segments that Spark builds
-independently from eight bytes per distinct line and task; only the second
-filter, whose size is a parameter, goes to the executors.  Lines that it has
-never seen twice stay where they are.  Only the suspects are shuffled, as
-16-byte digests, to count their documents exactly and to choose the document
-that keeps the line.
+other those seen again.  Their size follows from the number of lines, so that
+they never fill up.  The filters are cut into segments that Spark builds
+independently from eight bytes per distinct line and task.  Up to a fixed size
+the second filter goes to the executors; a larger one stays where it was
+built, and the hashes that it holds are joined to the lines instead.  Lines that it
+has never seen twice are no suspects.  The suspects are shuffled as 16-byte
+digests, to count their documents exactly and to choose the document that keeps
+the line.
 """
 
 from __future__ import annotations
@@ -22,9 +24,10 @@ from pyspark.sql import functions as F
 
 from reelcast.llm.shared import in_batches, raw_bytes, written
 
-#: Size of the filter that executors hold.  A fuller filter lets more lines
-#: through to the exact count; results do not depend on it.
-FILTER_BYTES = 1 << 25
+#: Size of a filter by lines; results do not depend on it.
+BYTES_PER_LINE = 2
+#: The largest filter that executors hold.
+SENT_BYTES = 1 << 26
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
 _SEGMENT_WORDS = 1 << 14
@@ -53,11 +56,19 @@ def _slots(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     return ((hashes >> np.uint64(20)) % np.uint64(words)).astype(np.int64), mask
 
 
-def seen_twice(docs: DataFrame, text: str = "text", filter_bytes: int = FILTER_BYTES,
-               min_chars: int = MIN_CHARS) -> np.ndarray:
-    """The filter of line hashes that at least two rows hold, as 64-bit words."""
-    segments = max(1, filter_bytes // 8 // _SEGMENT_WORDS)
-    words = segments * _SEGMENT_WORDS
+def filter_words(docs: DataFrame, text: str = "text") -> int:
+    """Size of a filter for all lines, in 64-bit words; a whole number of segments."""
+    breaks = F.length(text) - F.length(F.replace(F.col(text), F.lit("\n"), F.lit("")))
+    lines = docs.agg(F.sum(F.coalesce(breaks, F.lit(0)) + 1)).first()[0] or 0
+    return max(1, -(-lines * BYTES_PER_LINE // 8 // _SEGMENT_WORDS)) * _SEGMENT_WORDS
+
+
+def seen_twice(docs: DataFrame, words: int, text: str = "text", min_chars: int = MIN_CHARS,
+               as_hashes: bool = False) -> DataFrame:
+    """The filter of line hashes that at least two rows hold: its ``segment`` numbers and ``again``, their words.
+
+    With ``as_hashes``, ``again`` has the hashes that are in the filter instead, eight bytes each.
+    """
     schema = pa.schema([("segment", pa.int32()), ("once", pa.binary()), ("again", pa.binary())])
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,11 +96,14 @@ def seen_twice(docs: DataFrame, text: str = "text", filter_bytes: int = FILTER_B
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once: dict[int, np.ndarray] = {}
         twice: dict[int, np.ndarray] = {}
+        held: dict[int, list[np.ndarray]] = {}
         for batch in batches:
             for segment, first, again in zip(*(c.to_pylist() for c in batch.columns)):
                 if segment not in once:
                     once[segment] = np.zeros(_SEGMENT_WORDS, dtype=np.uint64)
                     twice[segment] = np.zeros(_SEGMENT_WORDS, dtype=np.uint64)
+                if as_hashes:
+                    held.setdefault(segment, []).append(np.frombuffer(first + again, dtype=np.uint64))
                 a, b = once[segment], twice[segment]
                 word, mask = _slots(np.frombuffer(again, dtype=np.uint64), words)
                 np.bitwise_or.at(b, word % _SEGMENT_WORDS, mask)
@@ -99,22 +113,63 @@ def seen_twice(docs: DataFrame, text: str = "text", filter_bytes: int = FILTER_B
                 known = a[word] & mask == mask
                 np.bitwise_or.at(b, word[known], mask[known])
                 np.bitwise_or.at(a, word, mask)
-        yield from in_batches(((s, b"", twice[s].tobytes()) for s in twice if twice[s].any()),
-                              schema, size=64)
+        for segment, seen in twice.items():
+            if as_hashes:
+                hashes = np.unique(np.concatenate(held[segment]))
+                word, mask = _slots(hashes, words)
+                seen = hashes[seen[word % _SEGMENT_WORDS] & mask == mask]
+            if seen.any():
+                yield from in_batches([(segment, b"", seen.tobytes())], schema)
 
     kind = "segment int, once binary, again binary"
-    built = (docs.select(F.col(text).alias("text")).mapInArrow(hashes, kind)
-             .repartition("segment").mapInArrow(build, kind).select("segment", "again"))
-    filled = np.zeros(words, dtype=np.uint64)
-    for row in built.toLocalIterator():
-        at = row["segment"] * _SEGMENT_WORDS
-        filled[at:at + _SEGMENT_WORDS] = np.frombuffer(row["again"], dtype=np.uint64)
-    return filled
+    return (docs.select(F.col(text).alias("text")).mapInArrow(hashes, kind)
+            .repartition("segment").mapInArrow(build, kind).select("segment", "again"))
+
+
+def _suspects(docs: DataFrame, words: int, min_chars: int, sent_bytes: int) -> DataFrame:
+    """``key`` and ``line``, a digest, of the lines that may be repeated, from ``key`` and ``text``."""
+    spark = docs.sparkSession
+    schema = docs.select("key", F.lit(b"").alias("line"), F.lit(0).cast("long").alias("hash")).schema
+    shipped = None
+    if 8 * words <= sent_bytes:
+        filled = np.zeros(words, dtype=np.uint64)
+        for row in seen_twice(docs, words, min_chars=min_chars).toLocalIterator():
+            at = row["segment"] * _SEGMENT_WORDS
+            filled[at:at + _SEGMENT_WORDS] = np.frombuffer(row["again"], dtype=np.uint64)
+        shipped = spark.sparkContext.broadcast(filled)
+
+    def lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = [list(_keys(value, min_chars)) for value in raw_bytes(batch, "text")]
+            flat = [line for own in lines for line in own]
+            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, flat), dtype=np.uint64, count=len(flat))
+            row = np.repeat(np.arange(len(lines)), [len(own) for own in lines])
+            hit = np.arange(len(flat))
+            if shipped is not None:
+                word, mask = _slots(hashes, words)
+                hit = np.flatnonzero(shipped.value[word] & mask == mask)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key").take(pa.array(row[hit])), pa.array([_digest(flat[i]) for i in hit], pa.binary()),
+                 pa.array(hashes[hit].view(np.int64))], names=["key", "line", "hash"])
+
+    lines = docs.mapInArrow(lines_of, schema)
+    if shipped is None:
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for packed in batch.column("again").to_pylist():
+                    yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(packed, dtype=np.int64))], names=["hash"])
+
+        known = seen_twice(docs, words, min_chars=min_chars, as_hashes=True).mapInArrow(unpack, "hash long")
+        lines = lines.join(written(known, "suspect-hashes"), "hash", "left_semi")
+    found = written(lines.select("key", "line"), "suspect-lines")
+    if shipped is not None:
+        shipped.destroy()  # the suspects are written, so no task asks for it again
+    return found
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                         min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_CHARS,
-                        filter_bytes: int = FILTER_BYTES,
+                        sent_bytes: int = SENT_BYTES,
                         into: tuple[str, str] = ("n_lines", "n_dropped")) -> DataFrame:
     """``docs`` with cleaned texts, and the numbers of lines before and dropped added.
 
@@ -125,25 +180,8 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     an empty text; a row with a null key counts but loses nothing.  Columns that
     already have the names of ``into`` are replaced.
     """
-    spark = docs.sparkSession
-    shipped = spark.sparkContext.broadcast(seen_twice(docs, text, filter_bytes, min_chars))
     narrow = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    suspect_schema = narrow.select("key", F.lit(b"").alias("line")).schema
-
-    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        twice = shipped.value
-        for batch in batches:
-            lines = [list(_keys(value, min_chars)) for value in raw_bytes(batch, "text")]
-            flat = [line for own in lines for line in own]
-            word, mask = _slots(np.fromiter(map(xxhash.xxh3_64_intdigest, flat), dtype=np.uint64,
-                                            count=len(flat)), len(twice))
-            row = np.repeat(np.arange(len(lines)), [len(own) for own in lines])
-            hit = np.flatnonzero(twice[word] & mask == mask)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(pa.array(row[hit])),
-                 pa.array([_digest(flat[i]) for i in hit], pa.binary())], names=["key", "line"])
-
-    found = written(narrow.mapInArrow(suspects, suspect_schema), "suspect-lines")
+    found = _suspects(narrow, filter_words(narrow), min_chars, sent_bytes)
     shared = (found.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.max("key").alias("keeper"))
               .where(F.col("n") >= min_documents).select("line", "keeper"))
     shared = written(shared, "shared-lines")  # so that Spark can split a very common line in the join

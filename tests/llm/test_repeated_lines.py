@@ -2,6 +2,9 @@ import hashlib
 import re
 from collections import defaultdict
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from reelcast.llm import jobs, repeated_lines
 from tests.llm.conftest import make_documents
 
@@ -45,12 +48,25 @@ def test_lines_stay_in_the_last_document_only(spark):
     assert want[5][1] == 0 and want[0][1] == 2
 
 
-def test_a_full_filter_changes_nothing(spark, small_folder):
+def test_a_full_filter_or_one_too_large_to_send_changes_nothing(spark, small_folder, monkeypatch):
     docs = spark.read.parquet(f"{small_folder}/documents.parquet")
-    large = repeated_lines.drop_repeated_lines(docs)
-    tiny = repeated_lines.drop_repeated_lines(docs, filter_bytes=1 << 17, min_chars=1)
     wide = repeated_lines.drop_repeated_lines(docs, min_chars=1)
-    assert tiny.exceptAll(wide).isEmpty() and large.columns == [*docs.columns, "n_lines", "n_dropped"]
+    assert wide.columns == [*docs.columns, "n_lines", "n_dropped"]
+    assert repeated_lines.drop_repeated_lines(docs, min_chars=1, sent_bytes=0).exceptAll(wide).isEmpty()
+    monkeypatch.setattr(repeated_lines, "_slots", lambda hashes, words: (
+        np.zeros(len(hashes), dtype=np.int64), np.ones(len(hashes), dtype=np.uint64)))  # every line looks like every other
+    assert repeated_lines.drop_repeated_lines(docs, min_chars=1).exceptAll(wide).isEmpty()
+
+
+def test_filters_grow_with_the_lines(spark):
+    def passing(count):
+        """Share of once-seen lines that pass as repeats."""
+        docs = spark.range(count // 100, numPartitions=8).select(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(99)), lambda i: F.concat(
+            F.lit("a line of its own, number "), (F.col("id") * 100 + i).cast("string"))), "\n").alias("text"))
+        found = repeated_lines.seen_twice(docs, repeated_lines.filter_words(docs), as_hashes=True)
+        return (found.agg(F.sum(F.length("again"))).first()[0] or 0) / 8 / count
+
+    assert passing(300_000) < 0.05 and passing(3_000_000) < 0.05
 
 
 def test_odd_rows_and_empty_table(odd_documents):
