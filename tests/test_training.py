@@ -65,3 +65,16 @@ def test_kmeans_recovers_planted_groups(spark):
     summary = clustering.kmeans_summary(vectors, fitted).collect()
     assert sum(r.n_members for r in summary) == 200
     assert len({round(r.wcss, 6) for r in summary}) == 1
+
+
+def test_a_fit_drops_the_shuffle_files_of_earlier_sweeps(spark, monkeypatch):
+    intervals, fit = [], training.ALS.fit
+
+    def watched(als, rows):
+        intervals.append(als.getCheckpointInterval())
+        return fit(als, rows)
+
+    monkeypatch.setattr(training.ALS, "fit", watched)
+    train = training.usable_ratings(_planted_ratings(spark, 20, 10)).drop("is_train")
+    training.train_als(train, AlsParams(rank=2, max_iter=3))
+    assert intervals == [training.SWEEPS_PER_CHECKPOINT] and intervals[0] <= 2
