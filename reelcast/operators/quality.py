@@ -26,6 +26,8 @@ def rating_problems(ratings: DataFrame, profiles: DataFrame, catalog_ids: DataFr
     the partition of a very popular movie or a very active user.  Streaming
     joins get no such help, so ``salt > 1`` copies each lookup row that many
     times and spreads every rating over the copies by a hash of the row.
+    The copies are merged, never broadcast: Spark's size estimate leaves them
+    out, and the driver would have to hold them all.
     """
     users = profiles.select("user_id").distinct().withColumn("_user_ok", F.lit(True))
     items = catalog_ids.select("item_id").distinct().withColumn("_item_ok", F.lit(True))
@@ -33,8 +35,8 @@ def rating_problems(ratings: DataFrame, profiles: DataFrame, catalog_ids: DataFr
     if salt > 1:
         copies = F.explode(F.sequence(F.lit(0), F.lit(salt - 1)))
         ratings = ratings.withColumn("_salt", F.pmod(F.xxhash64(*RATING_COLUMNS), F.lit(salt)).cast("int"))
-        users = users.select("*", copies.alias("_salt"))
-        items = items.select("*", copies.alias("_salt"))
+        users = users.select("*", copies.alias("_salt")).hint("merge")
+        items = items.select("*", copies.alias("_salt")).hint("merge")
         user_keys, item_keys = ["user_id", "_salt"], ["item_id", "_salt"]
     joined = ratings.join(users, user_keys, "left").join(items, item_keys, "left")
     reason = (F.when(F.col("rating").isNull(), "null rating")

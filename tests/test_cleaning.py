@@ -41,3 +41,11 @@ def test_split_tables_partition_all_rows(spark):
     n_test = spark.read.parquet(f"{root}/test").count()
     assert n_train + n_test == split.count()
     assert 0.6 < n_train / (n_train + n_test) < 0.8
+
+
+def test_copies_of_the_lookups_are_not_broadcast(spark):
+    ratings = spark.range(20).selectExpr("id AS user_id", "id AS item_id", "3.0D AS rating", "timestamp_seconds(id) AS ts")
+    users, items = spark.range(15).withColumnRenamed("id", "user_id"), spark.range(10).withColumnRenamed("id", "item_id")
+    checked = quality.rating_problems(ratings, users, items, salt=4)
+    assert "Broadcast" not in checked._jdf.queryExecution().executedPlan().toString()
+    assert checked.where("reason is null").count() == 10
