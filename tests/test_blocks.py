@@ -7,6 +7,7 @@ import itertools
 import numpy as np
 import pytest
 
+from reelcast.operators import blocks
 from reelcast.operators.blocks import PairSpec, pair_blocks
 
 
@@ -93,3 +94,21 @@ def test_all_pairs(spark):
                                                                               right_block_size=3, tile=2).collect())
     want = sorted((lk, li, ri) for lk, li, _ in left for rk, ri, _ in right if lk == rk and li != ri)
     assert got == want
+
+
+@pytest.mark.parametrize("measure", ["dot", "cosine"])
+def test_search_by_cells_finds_the_same_as_scoring_every_pair(measure, monkeypatch):
+    rng = np.random.default_rng(3)
+    right = np.round(rng.normal(size=(3000, 4)), 1) + 0.05  # rounded, so that scores tie
+    left = np.concatenate([right[:150], rng.normal(size=(50, 4))])
+    left_ids, right_ids = np.arange(200), rng.permutation(3000)
+    barred = rng.integers(200, size=4000), rng.integers(3000, size=4000)
+    spec = blocks.PairSpec(measure=measure, k=7, exclude_self=True)
+    plain = blocks.select_pairs(left, right, left_ids, right_ids, spec, barred)
+    scored, exact = [], blocks._cells
+    monkeypatch.setattr(blocks, "CELLS_FROM", 100)
+    monkeypatch.setattr(blocks, "_cells", lambda vectors, size: scored.append(size) or exact(vectors, 40))
+    by_cells = blocks.select_pairs(left, right, left_ids, right_ids, spec, barred, tile_rows=64)
+    assert scored
+    for a, b in zip(plain, by_cells):
+        np.testing.assert_array_equal(a, b)
