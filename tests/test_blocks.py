@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import time
 
 import numpy as np
 import pytest
@@ -112,3 +113,12 @@ def test_search_by_cells_finds_the_same_as_scoring_every_pair(measure, monkeypat
     assert scored
     for a, b in zip(plain, by_cells):
         np.testing.assert_array_equal(a, b)
+
+
+def test_many_excluded_pairs_reach_a_task_in_linear_time(spark):
+    left, right = _frames(spark, [("a", 0, [1.0])], [("a", i, [float(i)]) for i in range(4)])
+    barred = spark.range(3, 150_003, 1, 4).selectExpr("'a' AS key", "0L AS left_id", "id AS right_id")
+    start = time.monotonic()
+    found = pair_blocks(left, right, ["key"], PairSpec(k=1), exclude=barred).collect()
+    assert [(r.right_id, r.score) for r in found] == [(2, 2.0)]
+    assert time.monotonic() - start < 20  # a few seconds; over a minute when time grows with the square
