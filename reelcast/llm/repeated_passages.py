@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from reelcast.llm.shared import in_batches, raw_bytes, written
+from reelcast.llm.shared import Scratch, in_batches, raw_bytes, written
 from reelcast.llm.suffix_automaton import SuffixAutomaton
 
 #: Words of the shortest passage that is removed.
@@ -177,15 +177,19 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     ``docs`` has ``key``, ``text`` and ``tag``, a hash of the text.
     """
     spark = docs.sparkSession
-    anchors = written(_anchors(docs, least), "anchors")
-    recurring = written(anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"),
+    scratch = Scratch(spark)
+    anchors = scratch.written(_anchors(docs, least), "anchors")
+    recurring = scratch.written(anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"),
                         "recurring-anchors")  # written, so that Spark can split a very common one in the join
     suspects = (anchors.join(recurring, "anchor").groupBy("key", "tag")
                 .agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("found")))
-    pieces = written(_pieces(docs, written(suspects, "suspected-pieces"), least), "pieces")
+    suspects = scratch.written(suspects, "suspected-pieces")
+    scratch.delete("anchors", "recurring-anchors")
+    pieces = scratch.written(_pieces(docs, suspects, least), "pieces")
+    scratch.delete("suspected-pieces")
     firsts = pieces.groupBy("anchor", "digest").agg(
         F.min(F.struct("key", "tag", "start")).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("words").alias("words"))
-    firsts = written(firsts, "different-pieces")
+    firsts = scratch.written(firsts, "different-pieces")
 
     count = firsts.count()
     shards = max(1, -(-count // _SHARD_PIECES))
@@ -196,7 +200,10 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     copied = (pieces.select("anchor", "digest", "key", "tag", "start", "windows").join(originals, ["anchor", "digest"])
               .where(F.struct("key", "tag", "start") != F.col("first"))
               .select("key", "tag", "start", (F.col("start") + F.col("windows") + (least - 1)).alias("end")))
-    return matched.unionByName(copied).groupBy("key", "tag").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = matched.unionByName(copied).groupBy("key", "tag").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = written(spans, "repeated-spans")
+    scratch.delete("pieces", "different-pieces")
+    return spans
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = LEAST_WORDS,
@@ -212,7 +219,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     tag = F.xxhash64(F.col(text))
     spans = repeated_spans(docs.where(F.col(key).isNotNull()).select(
         F.col(key).alias("key"), tag.alias("tag"), F.col(text).alias("text")), least)
-    spans = written(spans, "repeated-spans").select(F.col("key").alias("at"), F.col("tag").alias("at_tag"), "spans")
+    spans = spans.select(F.col("key").alias("at"), F.col("tag").alias("at_tag"), "spans")
 
     columns = [c for c in docs.columns if c not in into]
     packed = docs.select(F.col(key).alias("key"), tag.alias("tag"), F.col(text).alias("text"),

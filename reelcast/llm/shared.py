@@ -28,6 +28,26 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Tables that one run writes and deletes again once later steps no longer read them."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: dict[str, str] = {}
+
+    def written(self, df: DataFrame, name: str) -> DataFrame:
+        """Like :func:`written`, in a folder that :meth:`delete` finds by the name."""
+        path = run_folder(self._spark, name)
+        df.write.option("compression", "zstd").parquet(path)
+        self._paths[name] = path
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def delete(self, *names: str) -> None:
+        for name in names:
+            path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._paths.pop(name))
+            path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body names it."""
     return F.transform(F.array(value), body)[0]
