@@ -118,6 +118,7 @@ def test_search_by_cells_finds_the_same_as_scoring_every_pair(measure, monkeypat
 def test_many_excluded_pairs_reach_a_task_in_linear_time(spark):
     left, right = _frames(spark, [("a", 0, [1.0])], [("a", i, [float(i)]) for i in range(4)])
     barred = spark.range(3, 150_003, 1, 4).selectExpr("'a' AS key", "0L AS left_id", "id AS right_id")
+    pair_blocks(left, right, ["key"], PairSpec(k=1), exclude=barred.limit(10)).collect()  # starts the workers
     start = time.monotonic()
     found = pair_blocks(left, right, ["key"], PairSpec(k=1), exclude=barred).collect()
     assert [(r.right_id, r.score) for r in found] == [(2, 2.0)]
