@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcast.functions.dates import utc_month_start, utc_year
+from reelcast.functions.sizing import tasks_for
 
 
 def rating_profile(ratings: DataFrame) -> DataFrame:
@@ -110,19 +111,21 @@ def preview_rows(ratings: DataFrame, n: int = 20) -> DataFrame:
 
 def duplicate_ratings_report(ratings: DataFrame) -> DataFrame:
     """Counts of exact repeats, re-rated pairs and pairs with conflicting values."""
-    rows = ratings.groupBy("user_id", "item_id", "rating", "ts").agg(
+    # Most rows are distinct, so adding them up before the shuffle would only fill the memory of the tasks that read them.
+    dealt = ratings.repartition(tasks_for(ratings), "user_id", "item_id")
+    rows = dealt.groupBy("user_id", "item_id", "rating", "ts").agg(
         F.count(F.lit(1)).alias("copies"))
     pairs = rows.groupBy("user_id", "item_id").agg(
         F.sum("copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct_rows"),
-        F.count_distinct("rating").alias("n_values"))
+        (F.min("rating") < F.max("rating")).alias("conflicting"))
     return pairs.agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
         F.sum("n_distinct_rows").cast("bigint").alias("n_distinct_rows"),
         (F.sum("n_rows") - F.sum("n_distinct_rows")).cast("bigint").alias("n_repeat_rows"),
         F.count(F.lit(1)).alias("n_pairs"),
         F.count(F.when(F.col("n_distinct_rows") >= 2, 1)).alias("n_rerated_pairs"),
-        F.count(F.when(F.col("n_values") >= 2, 1)).alias("n_conflicting_pairs"))
+        F.count(F.when(F.col("conflicting"), 1)).alias("n_conflicting_pairs"))
 
 
 def approx_distinct_counts(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
