@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from reelcast.functions.hashing import is_train
 from reelcast.operators import clustering, training
 from reelcast.operators.training import AlsParams
+from reelcast.plans import training_jobs
+from reelcast.session import release_unused
 
 
 def _planted_ratings(spark, n_users=200, n_items=100, rank=3, seed=5):
@@ -78,3 +82,18 @@ def test_a_fit_drops_the_shuffle_files_of_earlier_sweeps(spark, monkeypatch):
     train = training.usable_ratings(_planted_ratings(spark, 20, 10)).drop("is_train")
     training.train_als(train, AlsParams(rank=2, max_iter=3))
     assert intervals == [training.SWEEPS_PER_CHECKPOINT] and intervals[0] <= 2
+
+
+def test_a_backtest_frees_the_vectors_of_each_fit_before_the_next(spark, tmp_path):
+    year = "timestamp_seconds(1577880000 + 31600000 * pmod(item_id, 3))"  # in 2020, 2021 and 2022
+    _planted_ratings(spark, 40, 30).selectExpr("user_id", "item_id", "rating", f"{year} AS ts").write.parquet(
+        f"{tmp_path}/ratings.parquet")
+    release_unused(spark)
+    time.sleep(2)
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert training_jobs.yearly_backtest(spark, str(tmp_path), years=(2021, 2022), max_iter=2).count() == 2
+    for _ in range(50):  # Spark deletes in the background
+        if len(left := set(spark.sparkContext._jsc.getPersistentRDDs()) - before) <= 2:
+            break
+        time.sleep(0.2)
+    assert len(left) <= 2  # the user and item vectors of the last fit
