@@ -84,6 +84,24 @@ def test_a_fit_drops_the_shuffle_files_of_earlier_sweeps(spark, monkeypatch):
     assert intervals == [training.SWEEPS_PER_CHECKPOINT] and intervals[0] <= 2
 
 
+def test_large_fits_of_the_grid_run_one_at_a_time(spark, monkeypatch):
+    running, most = [], []
+
+    def fit(train, params):
+        running.append(params)
+        most.append(len(running))
+        time.sleep(0.05)
+        running.pop()
+
+    monkeypatch.setattr(training, "train_als", fit)
+    monkeypatch.setattr(training, "rmse_on", lambda rows, model: spark.range(1).selectExpr("1.0D AS rmse"))
+    rows = spark.range(1000)
+    assert len(training.grid_search(rows, rows)) == 8 and max(most) > 1
+    most.clear()
+    monkeypatch.setattr(training, "RATINGS_PER_CORE", 100)
+    assert len(training.grid_search(rows, rows)) == 8 and max(most) == 1
+
+
 def test_a_backtest_frees_the_vectors_of_each_fit_before_the_next(spark, tmp_path):
     year = "timestamp_seconds(1577880000 + 31600000 * pmod(item_id, 3))"  # in 2020, 2021 and 2022
     _planted_ratings(spark, 40, 30).selectExpr("user_id", "item_id", "rating", f"{year} AS ts").write.parquet(
