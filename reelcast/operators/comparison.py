@@ -19,19 +19,33 @@ from reelcast.operators.history import is_finite
 RESAMPLES = 2_000
 USERS_PER_GROUP = 20_000
 
+#: Copies of each item's vectors, among which its ratings are dealt.
+ITEM_COPIES = 8
 
-def user_errors(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
-    """Squared errors of every two models by user: ``tag_1``, ``tag_2``, ``user_id``, ``n``, ``sum_1``, ``sum_2``.
 
-    ``users`` and ``items`` hold the vectors (``id``, ``features``, ``model_tag``) of all models.
-    Only ratings that both models can predict count, repeats each time.
+def with_vectors(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """Finite ratings with the vectors of their user, ``u``, and of their item, ``v``, by model.
+
+    One item may have a tenth of the ratings, which by then carry vectors of their users, so
+    each item's vectors lie in several places among which its ratings are dealt.
     """
     def by_tag(vectors: DataFrame, key: str, name: str) -> DataFrame:
         return vectors.groupBy(F.col("id").alias(key)).agg(
             F.map_from_entries(F.collect_list(F.struct("model_tag", "features"))).alias(name))
 
-    scored = (ratings.where(is_finite("rating")).select("user_id", "item_id", "rating")
-              .join(by_tag(users, "user_id", "u"), "user_id").join(by_tag(items, "item_id", "v"), "item_id"))
+    copies = by_tag(items, "item_id", "v").withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(ITEM_COPIES - 1))))
+    copy = F.pmod(F.xxhash64("user_id"), F.lit(ITEM_COPIES)).cast("int").alias("copy")
+    return (ratings.where(is_finite("rating")).select("user_id", "item_id", "rating", copy)
+            .join(by_tag(users, "user_id", "u"), "user_id").join(copies, ["item_id", "copy"]))
+
+
+def user_errors(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """Squared errors of every two models by user: ``tag_1``, ``tag_2``, ``user_id``, ``n``, ``sum_1``, ``sum_2``.
+
+    ``users`` and ``items`` hold the vectors (``id``, ``features``, ``model_tag``) of all models.
+    Only ratings that both models can predict count, repeats each time.
+    """
+    scored = with_vectors(ratings, users, items)
     tags = F.array_sort(F.array_intersect(F.map_keys("u"), F.map_keys("v")))
     errors = F.transform(tags, lambda t: F.struct(
         t.alias("tag"), F.pow(F.col("rating") - dot(F.col("u")[t], F.col("v")[t]), 2).alias("error")))

@@ -132,3 +132,21 @@ def test_model_difference_scores_what_both_models_know(spark):
         JOIN item_factors i1 ON i1.id = r.item_id AND i1.model_tag = '20261004'
         JOIN item_factors i2 ON i2.id = r.item_id AND i2.model_tag = '20261201' WHERE isfinite(rating)""").fetchone()
     assert len(r) == 1 and tuple(r[0])[2:6] == pytest.approx(want) and r[0].low <= r[0].difference <= r[0].high
+
+
+def test_ratings_of_one_popular_item_meet_its_vectors_in_several_tasks(spark):
+    ratings = spark.range(400).selectExpr("id AS user_id", "7L AS item_id", "4.0D AS rating")
+    users = spark.range(400).selectExpr("id", "array(1.0D, 2.0D) AS features", "'a' AS model_tag")
+    items = spark.range(7, 8).selectExpr("id", "array(2.0D, 1.0D) AS features", "'a' AS model_tag")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        tasks = [r[0] for r in comparison.with_vectors(ratings, users, items).select(F.spark_partition_id()).collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert len(tasks) == 400
+    assert max(tasks.count(t) for t in set(tasks)) < 300
